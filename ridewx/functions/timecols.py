@@ -52,3 +52,13 @@ def whole_epoch_seconds(ts) -> Column:
     same under every session time zone.
     """
     return F.unix_timestamp(_col(ts))
+
+
+def ntz_literal(value) -> Column:
+    """A wall-clock ``TIMESTAMP_NTZ`` literal from a naive datetime (or ISO text).
+
+    Built from text, so no time zone is involved; a Python datetime literal
+    would be read as an instant and shifted by the session zone.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

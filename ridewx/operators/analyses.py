@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridewx.functions.timecols import hour_floor_ntz
+from ridewx.functions.timecols import hour_floor_ntz, ntz_literal
 from ridewx.operators.joins import DEFAULT_BROADCAST_ROW_LIMIT, broadcast_if_small
 from ridewx.operators.marts import high_value_customers
 from ridewx.operators.stats import (
@@ -134,13 +134,13 @@ def tips_by_weather(one_weather: DataFrame) -> DataFrame:
 def hour_spine(spark, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Every wall-clock hour from ``start`` up to (not including) ``end``, as ``hour_start``."""
     n_hours = int((end - start).total_seconds() // 3600)
-    base = F.lit(start).cast("timestamp_ntz")
+    base = ntz_literal(start)
     return spark.range(n_hours).select(F.timestamp_add("HOUR", F.col("id"), base).alias("hour_start"))
 
 
 def hourly_trip_counts(trips: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Raw trips in every local hour of [start, end), zero hours included."""
-    s, e = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    s, e = ntz_literal(start), ntz_literal(end)
     pickup = F.col("tpep_pickup_datetime")
     counts = (trips.where((pickup >= s) & (pickup < e))
               .groupBy(hour_floor_ntz(pickup).alias("hour_start")).agg(_count()))

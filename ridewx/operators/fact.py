@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridewx.functions.timecols import ntz_literal
 from ridewx.functions.trip import trip_feature_columns
 from ridewx.operators.joins import DEFAULT_BROADCAST_ROW_LIMIT, broadcast_if_small
 from ridewx.operators.zones import zone_keys
@@ -48,8 +49,8 @@ def quarantine_reason(period_start: dt.datetime, period_end: dt.datetime) -> Col
     """First rule a trip breaks, or null; needs the ``_zone_known`` flag column."""
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
     dist = F.col("trip_distance")
-    start = F.lit(period_start).cast("timestamp_ntz")
-    end = F.lit(period_end).cast("timestamp_ntz")
+    start = ntz_literal(period_start)
+    end = ntz_literal(period_end)
     return (F.when(pickup.isNull() | (pickup < start) | (pickup >= end), "pickup_outside_period")
             .when(dropoff.isNull() | (dropoff < pickup), "dropoff_before_pickup")
             .when(dist.isNull() | F.isnan(dist) | (dist < 0), "bad_distance")

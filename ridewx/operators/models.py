@@ -7,13 +7,14 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridewx.functions.timecols import ntz_literal
 from ridewx.operators.analyses import hourly_demand_with_weather
+from ridewx.operators.joins import spread_partitions
 
 
 def least_squares(df: DataFrame, response: str, predictors: Sequence[str]) -> tuple[np.ndarray, int]:
@@ -47,7 +48,7 @@ def weather_demand_effects(fact: DataFrame, dim: DataFrame, start: dt.datetime,
                            last_hour: dt.datetime) -> DataFrame:
     """OLS of trips per observed hour on rain, storms, clouds, temperature and wind."""
     hours = hourly_demand_with_weather(fact, dim).where(
-        F.col("hour_start").between(F.lit(start).cast("timestamp_ntz"), F.lit(last_hour).cast("timestamp_ntz"))
+        F.col("hour_start").between(ntz_literal(start), ntz_literal(last_hour))
         & F.col("temperature").isNotNull() & F.col("wind_speed").isNotNull())
     cat = F.col("weather_category")
     design = hours.select(
@@ -62,13 +63,24 @@ def weather_demand_effects(fact: DataFrame, dim: DataFrame, start: dt.datetime,
     return fact.sparkSession.createDataFrame(rows, "term string, coefficient double, hours bigint")
 
 
-def _metrics(pred: DataFrame, label: str, model_name: str, split: str) -> tuple:
-    ev = RegressionEvaluator(labelCol=label, predictionCol="prediction")
-    n = pred.count()
-    if n == 0:
-        return (model_name, split, 0, None, None, None)
-    return (model_name, split, n, float(ev.evaluate(pred, {ev.metricName: "rmse"})),
-            float(ev.evaluate(pred, {ev.metricName: "mae"})), float(ev.evaluate(pred, {ev.metricName: "r2"})))
+def regression_metrics(scored: DataFrame, label: str, predictions: dict[str, Column], split: str,
+                       ) -> list[tuple]:
+    """RMSE, MAE and R^2 of several prediction columns in one pass over ``scored``."""
+    aggs = [F.count(F.lit(1)).alias("n"), F.var_pop(label).alias("var")]
+    for name, pred in predictions.items():
+        err = F.col(label) - pred
+        aggs += [F.avg(err * err).alias(f"{name}_mse"), F.avg(F.abs(err)).alias(f"{name}_mae")]
+    row = scored.agg(*aggs).first()
+    out = []
+    for name in predictions:
+        n = int(row["n"])
+        if n == 0:
+            out.append((name, split, 0, None, None, None))
+            continue
+        mse, var = row[f"{name}_mse"], row["var"]
+        r2 = None if not var else 1.0 - mse / var
+        out.append((name, split, n, float(mse) ** 0.5, float(row[f"{name}_mae"]), r2))
+    return out
 
 
 _METRICS_SCHEMA = "model string, split string, rows bigint, rmse double, mae double, r2 double"
@@ -89,6 +101,9 @@ def tip_percentage_model(one_weather: DataFrame, card_code: int = 1, test_fracti
             .select(F.col("tip_percentage").alias("label"),
                     *[F.col(c).cast("string").alias(c) for c in cats],
                     *[F.col(c).cast("double").alias(c) for c in nums]))
+    # The training set is read by several passes (indexing, imputing, fitting,
+    # scoring); a reliable checkpoint computes the join once and cuts lineage.
+    data = spread_partitions(data).checkpoint(eager=True)
     train, test = data.randomSplit([1 - test_fraction, test_fraction], seed=seed)
     stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
@@ -102,8 +117,9 @@ def tip_percentage_model(one_weather: DataFrame, card_code: int = 1, test_fracti
     mean = train.agg(F.avg("label")).first()[0] or 0.0
     rows = []
     for split, part in (("train", train), ("test", test)):
-        rows.append(_metrics(model.transform(part), "label", "linear_regression", split))
-        rows.append(_metrics(part.withColumn("prediction", F.lit(float(mean))), "label", "training_mean", split))
+        rows += regression_metrics(model.transform(part), "label",
+                                   {"linear_regression": F.col("prediction"),
+                                    "training_mean": F.lit(float(mean))}, split)
     return one_weather.sparkSession.createDataFrame(rows, _METRICS_SCHEMA)
 
 
@@ -115,15 +131,15 @@ def hourly_demand_forecast(fact: DataFrame, dim: DataFrame, start: dt.datetime,
     [start, end); returns ``hour_start, split, trips, forecast_trips``.
     """
     hours = hourly_demand_with_weather(fact, dim).where(
-        (F.col("hour_start") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("hour_start") < F.lit(end).cast("timestamp_ntz")))
-    cut = F.lit(holdout_from).cast("timestamp_ntz")
+        (F.col("hour_start") >= ntz_literal(start))
+        & (F.col("hour_start") < ntz_literal(end)))
+    cut = ntz_literal(holdout_from)
     data = hours.select(
         "hour_start", F.col("hour_trips").cast("double").alias("label"),
         F.concat_ws("-", F.dayofweek("hour_start").cast("string"), F.hour("hour_start").cast("string")).alias("slot"),
         F.coalesce("weather_category", F.lit("none")).alias("weather_category"),
         F.col("temperature"), F.col("wind_speed"), F.col("humidity").cast("double").alias("humidity"),
-        F.when(F.col("hour_start") < cut, "train").otherwise("test").alias("split"))
+        F.when(F.col("hour_start") < cut, "train").otherwise("test").alias("split")).checkpoint(eager=True)
     nums = ["temperature", "wind_speed", "humidity"]
     stages = [StringIndexer(inputCols=["slot", "weather_category"], outputCols=["slot_ix", "cat_ix"],
                             handleInvalid="keep"),

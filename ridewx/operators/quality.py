@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridewx.functions.timecols import ntz_literal
 from ridewx.operators.joins import DEFAULT_BROADCAST_ROW_LIMIT, broadcast_if_small
 from ridewx.operators.weather import HUMIDITY_RANGE, TEMPERATURE_RANGE
 from ridewx.operators.zones import zone_keys
@@ -64,8 +65,8 @@ def trip_quality_report(trips: DataFrame, zones_typed: DataFrame, period_start:
         max_broadcast_rows)
     flagged = trips.join(keys, F.col("pulocationid") == F.col("_zk"), "left")
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
-    start = F.lit(period_start).cast("timestamp_ntz")
-    end = F.lit(period_end).cast("timestamp_ntz")
+    start = ntz_literal(period_start)
+    end = ntz_literal(period_end)
     checks = {
         "null_passenger_count": F.col("passenger_count").isNull(),
         "null_trip_distance": F.col("trip_distance").isNull(),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridewx.functions.timecols import month_start_ntz
+from ridewx.functions.timecols import month_start_ntz, ntz_literal
 from ridewx.operators.fact import build_trip_fact, split_quarantine
 from ridewx.operators.marts import high_value_customers, trip_enriched, trip_summary_per_hour
 from ridewx.operators.weather import dim_weather, merge_dim_weather, weather_observations
@@ -101,9 +101,9 @@ def trip_fact_month_replace(spark: SparkSession, tables_dir: str, out: str | Non
     for start, end, include_null in loads:
         cond = F.lit(True)
         if start is not None:
-            cond = cond & (pickup >= F.lit(start).cast("timestamp_ntz"))
+            cond = cond & (pickup >= ntz_literal(start))
         if end is not None:
-            cond = cond & (pickup < F.lit(end).cast("timestamp_ntz"))
+            cond = cond & (pickup < ntz_literal(end))
         cond = F.coalesce(cond, F.lit(False))
         if include_null:
             cond = cond | pickup.isNull()

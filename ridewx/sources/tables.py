@@ -12,9 +12,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridewx.operators.joins import spread_partitions
+
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Replace the whole table at ``path`` with ``df``; errors propagate to the caller."""
+    """Replace the whole table at ``path`` with ``df``; errors propagate to the caller.
+
+    An unpartitioned write of data held in fewer splits than there are cores
+    is spread first, so the Parquet encoding runs in parallel.
+    """
+    df = _balanced(df, partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -22,9 +29,21 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     return path
 
 
+def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Size write tasks: rebalance on the partition columns for a partitioned write.
+
+    The rebalance hint lets AQE group rows of a partition value into few
+    files and split a partition value that holds a large share of the rows
+    over several tasks, so one hot day cannot stall the write.
+    """
+    if partition_by:
+        return df.hint("rebalance", *partition_by)
+    return spread_partitions(df)
+
+
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Append ``df`` to the table at ``path``."""
-    writer = df.write.mode("append")
+    writer = _balanced(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -33,7 +52,7 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
     """Rewrite only the partitions of ``path`` that ``df`` holds rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_balanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
     return path
 
