@@ -118,8 +118,7 @@ def behaviour_by_weather(one_weather: DataFrame) -> DataFrame:
 def high_value_by_hour(one_weather: DataFrame, **thresholds) -> DataFrame:
     """Trips of the high-value passenger-count groups per pickup hour of day, ranked."""
     groups = high_value_customers(one_weather, **thresholds).select("passenger_count")
-    # One row per qualifying group key: bounded by the distinct keys of the column.
-    rows = one_weather.join(F.broadcast(groups), "passenger_count", "left_semi")
+    rows = one_weather.join(broadcast_if_small(groups), "passenger_count", "left_semi")
     counts = rows.groupBy("pickup_hour_of_day").agg(_count())
     return rank_by_count(counts, "pickup_hour_of_day").select(
         "pickup_hour_of_day", "trips", F.col("trip_rank").cast("int"))

@@ -143,6 +143,13 @@ def schema_check(df: DataFrame, required: dict[str, str] | None = None) -> DataF
         rows, "column string, expected string, found string, ok boolean")
 
 
+def require_schema(df: DataFrame, required: dict[str, str] | None = None) -> None:
+    """Raise before a load when the file lacks a required column or has an unusable type."""
+    bad = [(r.column, r.expected, r.found) for r in schema_check(df, required).collect() if not r.ok]
+    if bad:
+        raise ValueError(f"trip file schema check failed (column, expected, found): {bad}")
+
+
 def preview(df: DataFrame, n: int = 10, columns: Sequence[str] | None = None,
             order_by: Sequence[str] | None = None) -> DataFrame:
     """First ``n`` rows of a projection in a repeatable order (ascending, nulls first).

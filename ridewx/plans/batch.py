@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from ridewx.functions.timecols import month_start_ntz, ntz_literal
 from ridewx.operators.fact import build_trip_fact, split_quarantine
+from ridewx.operators.quality import require_schema
 from ridewx.operators.marts import high_value_customers, trip_enriched, trip_summary_per_hour
 from ridewx.operators.weather import dim_weather, merge_dim_weather, weather_observations
 from ridewx.plans import inputs as I
@@ -32,7 +33,8 @@ def _out(spark: SparkSession, out: str | None, job: str) -> str:
 
 
 def store_trip_fact(spark: SparkSession, tables_dir: str, out: str) -> str:
-    """Build the fact from raw trips and zones and replace the stored fact table."""
+    """Check the trip file's schema, build the fact and replace the stored fact table."""
+    require_schema(I.trips(spark, tables_dir))
     return overwrite_table(I.fact(spark, tables_dir), f"{out}/{FACT_TABLE}")
 
 
