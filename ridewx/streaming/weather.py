@@ -12,6 +12,8 @@ the batch transform of ``operators.weather``. Delivery is exactly-once:
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,24 @@ from ridewx.session import LOCAL_TIME_ZONE
 from ridewx.sources.tables import merge_into_partitions, overwrite_table, read_table, replace_partitions
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, n: int | None):
+    """Start a stateful query with ``n`` state partitions.
+
+    A stateful query keeps the shuffle width it was first started with for
+    its whole life; a stream of a few documents an hour needs only a few
+    state partitions, and each one costs a commit per micro-batch.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if n:
+        spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _trigger(writer, trigger: str | None):
     """``available_now`` processes what has landed and stops; ``None`` runs until stopped."""
     if trigger == "available_now":
@@ -86,7 +106,7 @@ def start_validated_stream(docs_stream: DataFrame, table: str, quarantine: str,
 
 def start_dedup_stream(docs_stream: DataFrame, table: str, checkpoint: str,
                        max_lateness: str = "7 days", trigger: str | None = None,
-                       tz: str = LOCAL_TIME_ZONE) -> StreamingQuery:
+                       tz: str = LOCAL_TIME_ZONE, state_partitions: int | None = 4) -> StreamingQuery:
     """Keep one weather row per observation time, from the file that landed first.
 
     A streaming aggregation per ``timestamp`` keeps the row with the smallest
@@ -107,7 +127,9 @@ def start_dedup_stream(docs_stream: DataFrame, table: str, checkpoint: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         updates = (batch.withColumnRenamed("landed_at", "landed_at_")
                    .withColumn("obs_date", F.to_date(epoch_seconds_to_utc_ntz(F.unix_seconds("timestamp")))))
-        updates = updates.select(*schema.fieldNames())
+        # Materialise the batch once: every later step reads this copy instead
+        # of re-running the stateful aggregation.
+        updates = updates.select(*schema.fieldNames()).checkpoint(eager=True)
 
         def merge(stored: DataFrame, upd: DataFrame) -> DataFrame:
             both = stored.unionByName(upd)
@@ -118,7 +140,8 @@ def start_dedup_stream(docs_stream: DataFrame, table: str, checkpoint: str,
 
     writer = (best.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    with _state_partitions(docs_stream.sparkSession, state_partitions):
+        return _trigger(writer, trigger).start()
 
 
 def read_dedup_table(spark: SparkSession, table: str) -> DataFrame:
@@ -149,7 +172,7 @@ def start_dim_stream(docs_stream: DataFrame, dim_table: str, checkpoint: str,
 
 def start_polls_per_hour_stream(docs_stream: DataFrame, table: str, checkpoint: str,
                                 max_lateness: str = "7 days", trigger: str | None = None,
-                                tz: str = LOCAL_TIME_ZONE) -> StreamingQuery:
+                                tz: str = LOCAL_TIME_ZONE, state_partitions: int | None = 4) -> StreamingQuery:
     """Count observations per local hour by observation time, for spotting missing polls.
 
     Counts are kept per UTC hour window with a watermark bounding state to
@@ -168,7 +191,7 @@ def start_polls_per_hour_stream(docs_stream: DataFrame, table: str, checkpoint:
                            T.StructField("hour_date", T.DateType())])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("hour_date", F.to_date("hour_start"))
+        updates = batch.withColumn("hour_date", F.to_date("hour_start")).checkpoint(eager=True)
 
         def merge(stored: DataFrame, upd: DataFrame) -> DataFrame:
             kept = stored.join(upd.select("window_start"), "window_start", "left_anti")
@@ -177,7 +200,8 @@ def start_polls_per_hour_stream(docs_stream: DataFrame, table: str, checkpoint:
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    with _state_partitions(docs_stream.sparkSession, state_partitions):
+        return _trigger(writer, trigger).start()
 
 
 def read_polls_per_hour(spark: SparkSession, table: str) -> DataFrame:
