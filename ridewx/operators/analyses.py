@@ -236,3 +236,21 @@ def weather_hourly_profile(dim: DataFrame) -> DataFrame:
     return (dim.groupBy(F.hour("hour_start").alias("observation_hour"))
             .agg(F.count(F.lit(1)).alias("observed_hours"), F.avg("temperature").alias("avg_temperature"),
                  F.avg("humidity").alias("avg_humidity"), F.avg("wind_speed").alias("avg_wind_speed")))
+
+
+def zone_pair_flows(fact: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` busiest pickup-to-drop-off zone pairs, with the pickup borough.
+
+    Trips are counted per (pickup, drop-off) code pair, combined on each task
+    first; ties rank the smaller pickup code, then drop-off code, first.
+    """
+    counts = fact.groupBy("pulocationid", "dolocationid").agg(
+        _count(), F.max("borough").alias("pickup_borough"))
+    return rank_by_count(counts, ["pulocationid", "dolocationid"], k=k).select(
+        "pulocationid", "dolocationid", "pickup_borough", "trips", F.col("trip_rank").cast("int"))
+
+
+def tips_by_borough_and_weather(one_weather: DataFrame) -> DataFrame:
+    """Trips and mean tip percentage per pickup borough and weather category."""
+    return one_weather.groupBy("borough", "weather_category").agg(
+        _count(), F.avg("tip_percentage").alias("avg_tip_percentage"))

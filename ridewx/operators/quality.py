@@ -162,9 +162,13 @@ def preview(df: DataFrame, n: int = 10, columns: Sequence[str] | None = None,
     return df.select(*cols).orderBy(*[F.col(c).asc_nulls_first() for c in keys]).limit(n)
 
 
-def pickup_zone_misses(trips: DataFrame, zones_typed: DataFrame,
+def pickup_zone_misses(trips: DataFrame, zones_typed: DataFrame, column: str = "pulocationid",
                        max_broadcast_rows: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Pickup codes with no lookup entry (null included) and how many trips use each."""
-    counts = trips.groupBy("pulocationid").agg(F.count(F.lit(1)).alias("trips"))
+    """Zone codes of ``column`` with no lookup entry (null included) and how many trips use each.
+
+    Trips are counted per code first, so only one row per code and task is
+    shuffled and the anti join runs over distinct codes.
+    """
+    counts = trips.groupBy(column).agg(F.count(F.lit(1)).alias("trips"))
     keys = broadcast_if_small(zone_keys(zones_typed), max_broadcast_rows)
-    return counts.join(keys, F.col("pulocationid") == F.col("locationid"), "left_anti")
+    return counts.join(keys, F.col(column) == F.col("locationid"), "left_anti")

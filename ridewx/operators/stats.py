@@ -62,14 +62,16 @@ def approx_quantiles_by_group(df: DataFrame, group_cols: Sequence[str], value_co
                       *[F.col("_q")[i].cast("double").alias(name) for i, name in enumerate(quantiles)])
 
 
-def rank_by_count(df: DataFrame, key: str, count_col: str = "trips", rank_col: str = "trip_rank",
-                  k: int | None = None, key_ascending_nulls_last: bool = True) -> DataFrame:
-    """Rank rows by ``count_col`` descending, ties to the smaller ``key``; keep the top ``k``.
+def rank_by_count(df: DataFrame, key: str | Sequence[str], count_col: str = "trips",
+                  rank_col: str = "trip_rank", k: int | None = None,
+                  key_ascending_nulls_last: bool = True) -> DataFrame:
+    """Rank rows by ``count_col`` descending, ties to the smaller key(s); keep the top ``k``.
 
     With ``k`` the top rows are chosen by a distributed top-k before ranking,
     so the single-partition window only ever sees ``k`` rows.
     """
-    order = [F.col(count_col).desc(),
-             F.col(key).asc_nulls_last() if key_ascending_nulls_last else F.col(key).asc_nulls_first()]
+    keys = [key] if isinstance(key, str) else list(key)
+    order = [F.col(count_col).desc()] + [
+        F.col(c).asc_nulls_last() if key_ascending_nulls_last else F.col(c).asc_nulls_first() for c in keys]
     top = df.orderBy(*order).limit(k) if k is not None else df
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))

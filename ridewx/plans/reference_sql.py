@@ -443,6 +443,23 @@ TIPS_BY_HOUR_OF_DAY_SQL = "with " + FACT_CTE + """
 select pickup_hour_of_day, count(*) as trips, avg(tip_percentage) as avg_tip_percentage
 from fact group by 1"""
 
+DROPOFF_ZONE_MISSES_SQL = "with " + ZONES_TYPED_CTE + """
+select dolocationid, count(*) as trips from trips
+where dolocationid is null
+   or dolocationid not in (select locationid from zones_typed where locationid is not null)
+group by dolocationid"""
+
+ZONE_PAIR_FLOWS_SQL = "with " + FACT_CTE + """
+select pulocationid, dolocationid, max(borough) as pickup_borough, count(*) as trips,
+       cast(row_number() over (order by count(*) desc, pulocationid nulls last, dolocationid nulls last)
+            as integer) as trip_rank
+from fact group by 1, 2
+order by trips desc, pulocationid nulls last, dolocationid nulls last limit 20"""
+
+TIPS_BY_BOROUGH_AND_WEATHER_SQL = "with " + ONE_WEATHER_CTE + """
+select borough, weather_category, count(*) as trips, avg(tip_percentage) as avg_tip_percentage
+from one_weather group by 1, 2"""
+
 # Query name to its reference statement.
 REFERENCE_SQL = {
     "trip_fact_build": TRIP_FACT_SQL,
@@ -494,4 +511,7 @@ REFERENCE_SQL = {
     "weekday_demand": WEEKDAY_DEMAND_SQL,
     "zone_hour_demand": ZONE_HOUR_DEMAND_SQL,
     "tips_by_hour_of_day": TIPS_BY_HOUR_OF_DAY_SQL,
+    "dropoff_zone_misses": DROPOFF_ZONE_MISSES_SQL,
+    "zone_pair_flows": ZONE_PAIR_FLOWS_SQL,
+    "tips_by_borough_and_weather": TIPS_BY_BOROUGH_AND_WEATHER_SQL,
 }

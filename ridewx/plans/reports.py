@@ -118,6 +118,14 @@ def weather_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.weather_coverage(I.fact(spark, tables_dir), I.dim(spark, tables_dir))
 
 
+def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.zone_pair_flows(I.fact(spark, tables_dir), k=20)
+
+
+def tips_by_borough_and_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.tips_by_borough_and_weather(I.one_weather(spark, tables_dir))
+
+
 # Weather reports.
 def weather_hour_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.weather_hour_gaps(I.dim(spark, tables_dir), I.PERIOD_START, I.PERIOD_END)
@@ -165,6 +173,10 @@ def pickup_zone_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.pickup_zone_misses(I.trips(spark, tables_dir), I.zones(spark, tables_dir))
 
 
+def dropoff_zone_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.pickup_zone_misses(I.trips(spark, tables_dir), I.zones(spark, tables_dir), "dolocationid")
+
+
 def zone_lookup_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _zone_conflicts(I.zones_raw(spark, tables_dir))
 

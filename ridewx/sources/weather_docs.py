@@ -24,7 +24,7 @@ def _raw_files_to_docs(df: DataFrame) -> DataFrame:
 
 def read_landed_json_files(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:
     """Batch read of a folder of poll files, one row per file with its whole text."""
-    df = spark.read.option("wholetext", True).option("pathGlobFilter", glob).text(folder)
+    df = spark.read.option("pathGlobFilter", glob).text(folder, wholetext=True)
     return _raw_files_to_docs(df)
 
 
@@ -35,10 +35,10 @@ def stream_landed_json_files(spark: SparkSession, folder: str, glob: str = "*.js
     Files are picked up in modification-time order. Producers should move a
     finished file into the folder so a half-written file is never read.
     """
-    reader = spark.readStream.option("wholetext", True).option("pathGlobFilter", glob)
+    reader = spark.readStream.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return _raw_files_to_docs(reader.text(folder))
+    return _raw_files_to_docs(reader.text(folder, wholetext=True))
 
 
 def read_weather_docs(spark: SparkSession, uri: str) -> DataFrame:

@@ -59,6 +59,9 @@ JOBS = {
     "weekday_demand": reports.weekday_demand,
     "zone_hour_demand": reports.zone_hour_demand,
     "tips_by_hour_of_day": reports.tips_by_hour_of_day,
+    "dropoff_zone_misses": reports.dropoff_zone_misses,
+    "zone_pair_flows": reports.zone_pair_flows,
+    "tips_by_borough_and_weather": reports.tips_by_borough_and_weather,
 }
 
 
