@@ -222,3 +222,8 @@ def high_value_customers_job(spark: SparkSession, tables_dir: str, out: str | No
     out = _out(spark, out, "high_value_customers")
     return spark.read.parquet(overwrite_table(high_value_customers(I.enriched(spark, tables_dir)),
                                               f"{out}/high_value_customers"))
+
+
+def read_fact_days(spark: SparkSession, path: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Read the date-partitioned fact for [first_day, last_day]; only those folders are listed and read."""
+    return spark.read.parquet(path).where(F.col("pickup_date").between(F.lit(first_day), F.lit(last_day)))

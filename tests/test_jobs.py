@@ -63,3 +63,22 @@ def test_jdbc_round_trip_with_embedded_database(spark):
     back = read_jdbc(spark, url, "WEATHER_T", properties=props, partition_column="ID",
                      lower_bound=1, upper_bound=3, num_partitions=2)
     assert back.count() == 3
+
+
+def test_day_partitions_are_pruned(spark, out_dir):
+    tables = data_dir("sf0.001")
+    batch.trip_fact_by_day_write(spark, tables, out=out_dir)
+    days = batch.read_fact_days(spark, f"{out_dir}/fact_taxi_trips_by_day", dt.date(2025, 12, 1), dt.date(2025, 12, 7))
+    text = days._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(pickup_date" in text
+    assert days.select("pickup_date").distinct().count() <= 7
+    expected = I.fact(spark, tables).where(
+        F.to_date("tpep_pickup_datetime").between(F.lit(dt.date(2025, 12, 1)), F.lit(dt.date(2025, 12, 7)))).count()
+    assert days.count() == expected
+
+
+def test_command_line_lists_and_runs(spark, capsys):
+    from ridewx.__main__ import main
+    assert main(["list"]) == 0
+    assert "trip_fact_build" in capsys.readouterr().out
+    assert main(["run", "busiest_hours", data_dir("sf0.001"), "--show", "3"]) == 0
