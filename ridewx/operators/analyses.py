@@ -12,9 +12,10 @@ from ridewx.operators.joins import DEFAULT_BROADCAST_ROW_LIMIT, broadcast_if_sma
 from ridewx.operators.marts import high_value_customers
 from ridewx.operators.stats import (
     approx_quantiles_by_group,
-    exact_median_by_group,
+    median_from_counts,
     pearson,
     rank_by_count,
+    value_counts,
 )
 
 
@@ -35,14 +36,19 @@ DURATION_BUCKETS = ("short", "medium", "long", "invalid")
 
 
 def duration_distribution(fact: DataFrame, edges=(10.0, 30.0)) -> DataFrame:
-    """Trips, share and exact median duration per duration bucket; always four rows."""
+    """Trips, share and exact median duration per duration bucket; always four rows.
+
+    One scan: rows are counted per (bucket, duration) value, and both the
+    bucket totals and the medians come from those counts.
+    """
     b = fact.select(duration_bucket("duration_minutes", edges).alias("bucket"), "duration_minutes")
-    counts = b.groupBy("bucket").agg(_count())
-    medians = exact_median_by_group(b, ["bucket"], "duration_minutes", "median_minutes")
+    counts = value_counts(b, ["bucket"], "duration_minutes")
+    trips = counts.groupBy("bucket").agg(F.sum("_k").alias("trips"))
+    medians = median_from_counts(counts, ["bucket"], "duration_minutes", out_col="median_minutes")
     # The four bucket labels, so an empty bucket still reports zero trips.
     labels = fact.sparkSession.createDataFrame([(x,) for x in DURATION_BUCKETS], "bucket string")
     total = F.sum("trips").over(Window.partitionBy())
-    return (labels.join(counts, "bucket", "left").join(medians, "bucket", "left")
+    return (labels.join(F.broadcast(trips), "bucket", "left").join(F.broadcast(medians), "bucket", "left")
             .select("bucket", F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"), "median_minutes")
             .withColumn("share", F.coalesce(F.try_divide(F.col("trips"), total), F.lit(0.0)))
             .select("bucket", "trips", "share", "median_minutes"))

@@ -8,32 +8,47 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median_by_group(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                          out_col: str = "median") -> DataFrame:
-    """Exact median of ``value_col`` per group, ignoring nulls.
+def value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str, count_col: str = "_k") -> DataFrame:
+    """Rows per (group, value), nulls included; combined on each task before the shuffle."""
+    return df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias(count_col))
+
+
+def median_from_counts(counts: DataFrame, group_cols: Sequence[str], value_col: str,
+                       count_col: str = "_k", out_col: str = "median") -> DataFrame:
+    """Exact median per group from (group, value, count) rows; nulls and NaN are ignored.
 
-    Values are first counted per (group, value), which combines on each task
-    before the shuffle, so no group's raw rows ever meet in one place; only
-    the distinct values of a group are ordered by a window. For an even count
-    the two middle values are averaged. Groups with no values are absent.
+    Only the distinct values of a group are ordered by a window, never its
+    raw rows. For an even count the two middle values are averaged; groups
+    with no values are absent.
     """
     keys = list(group_cols)
-    counts = (df.where(F.col(value_col).isNotNull() & ~F.isnan(F.col(value_col)))
-              .groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_k")))
+    v = F.col(value_col)
+    # Nulls are weighted out rather than filtered: a filter here would be pushed
+    # below the counting and stop a caller's two uses of ``counts`` sharing one
+    # scan and shuffle.
+    valid = v.isNotNull() & ~F.isnan(v)
     w_run = Window.partitionBy(*keys).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
     w_all = Window.partitionBy(*keys)
-    ranked = (counts.withColumn("_hi", F.sum("_k").over(w_run))
-              .withColumn("_n", F.sum("_k").over(w_all))
-              .withColumn("_lo", F.col("_hi") - F.col("_k") + 1))
+    ranked = (counts.withColumn("_kv", F.when(valid, F.col(count_col)).otherwise(F.lit(0)))
+              .withColumn("_hi", F.sum("_kv").over(w_run))
+              .withColumn("_n", F.sum("_kv").over(w_all))
+              .withColumn("_lo", F.col("_hi") - F.col("_kv") + 1))
     lower = F.floor((F.col("_n") + 1) / 2)
     upper = F.ceil((F.col("_n") + 1) / 2)
-    picks = ranked.where(((F.col("_lo") <= lower) & (F.col("_hi") >= lower))
-                         | ((F.col("_lo") <= upper) & (F.col("_hi") >= upper)))
+    picks = ranked.where(valid & (((F.col("_lo") <= lower) & (F.col("_hi") >= lower))
+                                  | ((F.col("_lo") <= upper) & (F.col("_hi") >= upper))))
     # One row covers both middle ranks or two rows cover one each: averaging the
     # picked distinct values gives the median in both cases.
     return picks.groupBy(*keys).agg(F.avg(value_col).alias(out_col))
 
 
+def exact_median_by_group(df: DataFrame, group_cols: Sequence[str], value_col: str,
+                          out_col: str = "median") -> DataFrame:
+    """Exact median of ``value_col`` per group, ignoring nulls, without gathering a group's rows."""
+    return median_from_counts(value_counts(df, group_cols, value_col), group_cols, value_col,
+                              out_col=out_col)
+
+
 def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
     """Pearson's r over rows where both columns are present and not NaN, with the pair count.
 
