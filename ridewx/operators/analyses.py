@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ridewx.functions.timecols import hour_floor_ntz, ntz_literal
 from ridewx.operators.joins import DEFAULT_BROADCAST_ROW_LIMIT, broadcast_if_small
-from ridewx.operators.marts import high_value_customers
 from ridewx.operators.stats import (
     approx_quantiles_by_group,
     median_from_counts,
@@ -121,13 +120,28 @@ def behaviour_by_weather(one_weather: DataFrame) -> DataFrame:
         F.avg("tip_amount").alias("avg_tip_amount"))
 
 
-def high_value_by_hour(one_weather: DataFrame, **thresholds) -> DataFrame:
-    """Trips of the high-value passenger-count groups per pickup hour of day, ranked."""
-    groups = high_value_customers(one_weather, **thresholds).select("passenger_count")
-    rows = one_weather.join(broadcast_if_small(groups), "passenger_count", "left_semi")
-    counts = rows.groupBy("pickup_hour_of_day").agg(_count())
+def high_value_by_hour(one_weather: DataFrame, min_trips: int = 10, min_spent: float = 300.0,
+                       min_tip_percentage: float = 15.0, group_col: str = "passenger_count") -> DataFrame:
+    """Trips of the high-value groups per pickup hour of day, ranked (ties to the earlier hour).
+
+    One scan: rows are aggregated per (group, hour of day), at most groups x
+    24 rows; group totals come from a window over that small table, so the
+    trips are read once and never joined back.
+    """
+    per_hour = (one_weather.where(F.col(group_col).isNotNull())
+                .groupBy(group_col, "pickup_hour_of_day")
+                .agg(_count(), F.sum("total_amount").alias("_spent"),
+                     F.sum("tip_percentage").alias("_tip_sum"), F.count("tip_percentage").alias("_tip_n")))
+    w = Window.partitionBy(group_col)
+    qualifying = (per_hour
+                  .withColumn("_g_trips", F.sum("trips").over(w))
+                  .withColumn("_g_spent", F.sum("_spent").over(w))
+                  .withColumn("_g_tip", F.try_divide(F.sum("_tip_sum").over(w), F.sum("_tip_n").over(w)))
+                  .where((F.col("_g_trips") > min_trips) & (F.col("_g_spent") > min_spent)
+                         & (F.col("_g_tip") > min_tip_percentage)))
+    counts = qualifying.groupBy("pickup_hour_of_day").agg(F.sum("trips").alias("trips"))
     return rank_by_count(counts, "pickup_hour_of_day").select(
-        "pickup_hour_of_day", "trips", F.col("trip_rank").cast("int"))
+        "pickup_hour_of_day", F.col("trips").cast("bigint"), F.col("trip_rank").cast("int"))
 
 
 def tips_by_weather(one_weather: DataFrame) -> DataFrame:
