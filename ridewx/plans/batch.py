@@ -17,9 +17,9 @@ from ridewx.functions.timecols import month_start_ntz, ntz_literal
 from ridewx.operators.fact import build_trip_fact, split_quarantine
 from ridewx.operators.quality import require_schema
 from ridewx.operators.marts import high_value_customers, trip_enriched, trip_summary_per_hour
-from ridewx.operators.weather import dim_weather, merge_dim_weather, weather_observations
+from ridewx.operators.weather import classify_docs, dim_weather, merge_dim_weather, weather_observations
 from ridewx.plans import inputs as I
-from ridewx.schemas import DIM_WEATHER_SCHEMA, WEATHER_SCHEMA
+from ridewx.schemas import DIM_WEATHER_SCHEMA
 from ridewx.session import new_run_folder
 from ridewx.sources.tables import merge_into_partitions, overwrite_table, read_table, replace_partitions
 
@@ -227,3 +227,19 @@ def high_value_customers_job(spark: SparkSession, tables_dir: str, out: str | No
 def read_fact_days(spark: SparkSession, path: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Read the date-partitioned fact for [first_day, last_day]; only those folders are listed and read."""
     return spark.read.parquet(path).where(F.col("pickup_date").between(F.lit(first_day), F.lit(last_day)))
+
+
+def weather_doc_quarantine_job(spark: SparkSession, tables_dir: str, out: str | None = None,
+                               loaded_at=None) -> DataFrame:
+    """Validate landed documents: quarantine failing files with the reason, load the rest.
+
+    Writes the quarantine side table and the weather table of valid
+    documents; returns the quarantined files as stored.
+    """
+    out = _out(spark, out, "weather_doc_quarantine")
+    classified = classify_docs(I.docs(spark, tables_dir))
+    bad = classified.where(F.col("reason").isNotNull()).select("file_name", "landed_at", "reason")
+    q_path = overwrite_table(bad, f"{out}/weather_quarantine")
+    good = weather_observations(classified.where(F.col("reason").isNull()), loaded_at=loaded_at)
+    overwrite_table(good, f"{out}/{WEATHER_TABLE}")
+    return spark.read.parquet(q_path)

@@ -12,6 +12,7 @@ STORING_JOBS = {
     "trip_fact_by_day_write": batch.trip_fact_by_day_write,
     "trip_fact_month_replace": batch.trip_fact_month_replace,
     "weather_batch_backfill": batch.weather_batch_backfill,
+    "weather_doc_quarantine": batch.weather_doc_quarantine_job,
     "dim_weather": batch.dim_weather_job,
     "dim_weather_merge": batch.dim_weather_merge,
     "trip_enriched": batch.trip_enriched_job,
@@ -32,7 +33,7 @@ STORING_JOBS = {
 REPORT_NAMES = [
     "trip_null_profile", "trip_schema_check", "duplicate_trip_groups", "pickup_zone_misses",
     "dropoff_zone_misses", "zone_lookup_conflicts", "trip_preview", "trip_quality_report",
-    "weather_doc_quarantine", "weather_duplicate_docs", "weather_late_docs", "weather_hour_gaps",
+    "weather_duplicate_docs", "weather_late_docs", "weather_hour_gaps",
     "weather_coverage", "weather_quality_report", "weather_null_profile", "weather_hourly_profile",
     "trip_enriched_one_weather", "trip_summary_per_hour_one_weather", "high_value_customers_one_weather",
     "duration_distribution", "tips_by_distance", "busiest_hours", "distance_tip_correlation",

@@ -82,3 +82,11 @@ def test_command_line_lists_and_runs(spark, capsys):
     assert main(["list"]) == 0
     assert "trip_fact_build" in capsys.readouterr().out
     assert main(["run", "busiest_hours", data_dir("sf0.001"), "--show", "3"]) == 0
+
+
+def test_weather_quarantine_job_loads_only_valid_documents(spark, out_dir):
+    tables = data_dir("odd")
+    quarantined = batch.weather_doc_quarantine_job(spark, tables, out=out_dir)
+    loaded = spark.read.parquet(f"{out_dir}/weather")
+    assert quarantined.count() + loaded.count() == I.docs(spark, tables).count()
+    assert loaded.where("timestamp is null or temperature is null").count() == 0

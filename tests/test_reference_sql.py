@@ -22,7 +22,7 @@ JOBS = {
     "daily_trip_refresh": batch.daily_trip_refresh,
     "trip_fact_by_day_write": batch.trip_fact_by_day_write,
     "trip_fact_month_replace": batch.trip_fact_month_replace,
-    "weather_doc_quarantine": reports.weather_doc_quarantine,
+    "weather_doc_quarantine": batch.weather_doc_quarantine_job,
     "weather_duplicate_docs": reports.weather_duplicate_docs,
     "weather_late_docs": reports.weather_late_docs,
     "weather_hour_gaps": reports.weather_hour_gaps,

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from ridewx.functions import trip as TF
 from ridewx.operators.fact import build_trip_fact, split_quarantine

@@ -97,11 +97,6 @@ def test_quarantine_reasons(spark):
                        "out_of_range", "out_of_range"]
 
 
-def _fact(spark, pickups):
-    from ridewx.schemas import ENRICHED_COLUMNS
-    return spark.createDataFrame([(p,) for p in pickups], "tpep_pickup_datetime timestamp_ntz")
-
-
 def test_hour_bucket_join_and_fan_out(spark):
     # Local 10:01 pickup; observations at local 09:59, 10:00 and 10:59 (EST is UTC-5).
     obs = [doc(epoch(2025, 11, 3, 14, 59)), doc(epoch(2025, 11, 3, 15, 0)), doc(epoch(2025, 11, 3, 15, 59))]
