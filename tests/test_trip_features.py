@@ -67,6 +67,8 @@ def test_time_helpers_ignore_session_zone(spark):
     assert got[0] == ts("2025-03-09 02:00:00") and got[1] == 60.0
 
 
+# Zone lookup lines made up for the tests: a padded key, the header repeated, a key
+# listed twice and a key that is not an integer.
 ZONE_ROWS = [("1", "A", "Z1", "Core Zone"), (" 7", "B ", "Z7", "Outer Zone"),
              ("LocationID", "Borough", "Zone", "service_zone"), ("103", "C", "Z103a", "Core Zone"),
              ("103", "C", "Z103b", "Core Zone"), ("7.5", "D", "bad", None)]
