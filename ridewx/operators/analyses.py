@@ -274,3 +274,18 @@ def tips_by_borough_and_weather(one_weather: DataFrame) -> DataFrame:
     """Trips and mean tip percentage per pickup borough and weather category."""
     return one_weather.groupBy("borough", "weather_category").agg(
         _count(), F.avg("tip_percentage").alias("avg_tip_percentage"))
+
+
+def airport_demand_by_weather(one_weather: DataFrame, airport_label: str = "Airport") -> DataFrame:
+    """Trips, airport pickups and the airport share per weather category."""
+    airport = F.coalesce(F.col("service_zone") == airport_label, F.lit(False))
+    return (one_weather.groupBy("weather_category")
+            .agg(_count(), F.count_if(airport).alias("airport_trips"))
+            .withColumn("airport_share", F.col("airport_trips") / F.col("trips")))
+
+
+def trips_before_period_by_month(trips: DataFrame, start: dt.datetime) -> DataFrame:
+    """Trips whose pickup falls before the loaded period, per pickup month (late deliveries)."""
+    pickup = F.col("tpep_pickup_datetime")
+    return (trips.where(pickup < ntz_literal(start))
+            .groupBy(F.trunc(F.to_date(pickup), "month").alias("pickup_month")).agg(_count()))

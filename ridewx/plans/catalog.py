@@ -41,7 +41,7 @@ REPORT_NAMES = [
     "tips_by_weather", "hourly_trip_counts", "daily_trip_summary", "top_pickup_zones",
     "tip_rate_by_borough", "payment_mix", "weekday_demand", "zone_hour_demand", "tips_by_hour_of_day",
     "duration_quantiles_approx", "tip_quantiles_by_weather_approx", "zone_pair_flows",
-    "tips_by_borough_and_weather",
+    "tips_by_borough_and_weather", "airport_demand_by_weather", "trips_before_period_by_month",
 ]
 REPORT_JOBS = {name: getattr(reports, name) for name in REPORT_NAMES}
 MODEL_JOBS = {

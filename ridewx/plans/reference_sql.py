@@ -460,6 +460,16 @@ TIPS_BY_BOROUGH_AND_WEATHER_SQL = "with " + ONE_WEATHER_CTE + """
 select borough, weather_category, count(*) as trips, avg(tip_percentage) as avg_tip_percentage
 from one_weather group by 1, 2"""
 
+AIRPORT_DEMAND_BY_WEATHER_SQL = "with " + ONE_WEATHER_CTE + """
+select weather_category, count(*) as trips,
+       count(*) filter (where service_zone = 'Airport') as airport_trips,
+       count(*) filter (where service_zone = 'Airport') / count(*) as airport_share
+from one_weather group by 1"""
+
+TRIPS_BEFORE_PERIOD_BY_MONTH_SQL = """
+select cast(date_trunc('month', tpep_pickup_datetime) as date) as pickup_month, count(*) as trips
+from trips where tpep_pickup_datetime < timestamp '2025-11-01 00:00:00' group by 1"""
+
 # Query name to its reference statement.
 REFERENCE_SQL = {
     "trip_fact_build": TRIP_FACT_SQL,
@@ -514,4 +524,6 @@ REFERENCE_SQL = {
     "dropoff_zone_misses": DROPOFF_ZONE_MISSES_SQL,
     "zone_pair_flows": ZONE_PAIR_FLOWS_SQL,
     "tips_by_borough_and_weather": TIPS_BY_BOROUGH_AND_WEATHER_SQL,
+    "airport_demand_by_weather": AIRPORT_DEMAND_BY_WEATHER_SQL,
+    "trips_before_period_by_month": TRIPS_BEFORE_PERIOD_BY_MONTH_SQL,
 }

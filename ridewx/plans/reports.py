@@ -126,6 +126,14 @@ def tips_by_borough_and_weather(spark: SparkSession, tables_dir: str) -> DataFra
     return A.tips_by_borough_and_weather(I.one_weather(spark, tables_dir))
 
 
+def airport_demand_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.airport_demand_by_weather(I.one_weather(spark, tables_dir))
+
+
+def trips_before_period_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.trips_before_period_by_month(I.trips(spark, tables_dir), I.PERIOD_START)
+
+
 # Weather reports.
 def weather_hour_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.weather_hour_gaps(I.dim(spark, tables_dir), I.PERIOD_START, I.PERIOD_END)

@@ -62,6 +62,8 @@ JOBS = {
     "dropoff_zone_misses": reports.dropoff_zone_misses,
     "zone_pair_flows": reports.zone_pair_flows,
     "tips_by_borough_and_weather": reports.tips_by_borough_and_weather,
+    "airport_demand_by_weather": reports.airport_demand_by_weather,
+    "trips_before_period_by_month": reports.trips_before_period_by_month,
 }
 
 
