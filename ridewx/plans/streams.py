@@ -94,8 +94,9 @@ def weather_polls_per_hour_stream(spark: SparkSession, tables_dir: str, out: str
 def weather_stream_to_marts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Keep the one-weather-per-trip mart current for the stored fact as weather streams in."""
     out = out or new_run_folder(spark, "weather_stream_to_marts")
-    W.init_marts_table(I.fact(spark, tables_dir), f"{out}/trip_enriched_one_weather", f"{out}/fact_by_day")
-    W.run_until_caught_up(W.start_marts_stream(docs_stream(spark, tables_dir), f"{out}/fact_by_day",
-                                               f"{out}/dim_weather", f"{out}/trip_enriched_one_weather",
+    fact_by_day, dim, mart = f"{out}/fact_by_day", f"{out}/dim_weather", f"{out}/trip_enriched_one_weather"
+    W.store_fact_by_day(I.fact(spark, tables_dir), fact_by_day)
+    W.run_until_caught_up(W.start_marts_stream(docs_stream(spark, tables_dir), fact_by_day, dim, mart,
                                                f"{out}/_checkpoints/marts", NOW))
-    return W.read_mart(spark, f"{out}/trip_enriched_one_weather")
+    W.ensure_mart(spark, fact_by_day, dim, mart)
+    return W.read_mart(spark, mart)

@@ -29,7 +29,13 @@ from ridewx.operators.weather import (
 )
 from ridewx.schemas import ENRICHED_COLUMNS, WEATHER_COLUMNS, WEATHER_SCHEMA
 from ridewx.session import LOCAL_TIME_ZONE
-from ridewx.sources.tables import merge_into_partitions, overwrite_table, read_table, replace_partitions
+from ridewx.sources.tables import (
+    merge_into_partitions,
+    overwrite_table,
+    read_table,
+    replace_partitions,
+    table_exists,
+)
 
 
 @contextmanager
@@ -214,15 +220,20 @@ def start_marts_stream(docs_stream: DataFrame, fact_by_day: str, dim_table: str,
                        tz: str = LOCAL_TIME_ZONE) -> StreamingQuery:
     """Keep the one-weather-per-trip mart current as weather streams in.
 
-    The fact is stored partitioned by ``pickup_date``. After each micro-batch
-    updates the dimension, only the pickup dates of the hours it touched are
-    re-joined (a pruned read of those fact partitions) and rewritten in the
-    mart; every other day is left as it is.
+    The fact is stored partitioned by ``pickup_date``. The first micro-batch
+    builds the whole mart from the fact and the dimension; after that, each
+    micro-batch re-joins only the pickup dates of the hours it touched (a
+    pruned read of those fact partitions) and rewrites those dates of the
+    mart, leaving every other day as it is. A replayed batch rewrites the
+    same dates, so restarts are idempotent.
     """
     from ridewx.plans.batch import read_dim
 
     def refresh(batch_dim: DataFrame, batch_id: int) -> None:
         spark = batch_dim.sparkSession
+        if not table_exists(spark, mart_table):
+            build_mart(spark, fact_by_day, dim_table, mart_table)
+            return
         days = batch_dim.select(F.to_date("hour_start").alias("pickup_date")).distinct()
         fact = spark.read.parquet(fact_by_day).join(days, "pickup_date", "left_semi")
         dim = read_dim(spark, dim_table).join(
@@ -235,16 +246,25 @@ def start_marts_stream(docs_stream: DataFrame, fact_by_day: str, dim_table: str,
     return start_dim_stream(docs_stream, dim_table, checkpoint, trigger, tz, on_update=refresh)
 
 
-def init_marts_table(fact: DataFrame, mart_table: str, fact_by_day: str) -> None:
-    """Store the fact by pickup date and the mart with no weather yet."""
-    by_day = fact.withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
-    overwrite_table(by_day, fact_by_day, ["pickup_date"])
-    stored = fact.sparkSession.read.parquet(fact_by_day)
-    empty = stored.select(*[c for c in stored.columns],
-                          *[F.lit(None).cast(t).alias(c) for c, t in
-                            [("temperature", "double"), ("humidity", "int"), ("wind_speed", "double"),
-                             ("condition", "string"), ("weather_category", "string")]])
-    overwrite_table(empty, mart_table, ["pickup_date"])
+def store_fact_by_day(fact: DataFrame, fact_by_day: str) -> None:
+    """Store the fact partitioned by pickup date, the layout the live mart reads by day."""
+    overwrite_table(fact.withColumn("pickup_date", F.to_date("tpep_pickup_datetime")), fact_by_day,
+                    ["pickup_date"])
+
+
+def build_mart(spark: SparkSession, fact_by_day: str, dim_table: str, mart_table: str) -> None:
+    """Write the whole mart from the stored fact and the current dimension (empty if none yet)."""
+    from ridewx.plans.batch import read_dim
+    fact = spark.read.parquet(fact_by_day)
+    rows = trip_enriched_one_weather(fact.drop("pickup_date"), read_dim(spark, dim_table)).withColumn(
+        "pickup_date", F.to_date("tpep_pickup_datetime"))
+    overwrite_table(rows, mart_table, ["pickup_date"])
+
+
+def ensure_mart(spark: SparkSession, fact_by_day: str, dim_table: str, mart_table: str) -> None:
+    """Build the mart if no micro-batch has yet (no weather files have landed)."""
+    if not table_exists(spark, mart_table):
+        build_mart(spark, fact_by_day, dim_table, mart_table)
 
 
 def read_mart(spark: SparkSession, mart_table: str) -> DataFrame:

@@ -144,3 +144,18 @@ def test_polls_per_hour_stream_counts_by_local_hour(spark, docs):
     from ridewx.operators.weather import local_hour_start
     expected = obs.groupBy(local_hour_start("timestamp").alias("hour_start")).count()
     assert rows(got, ["hour_start", "observations"]) == rows(expected, ["hour_start", "count"])
+
+
+def test_live_mart_follows_late_files(spark, docs):
+    from ridewx.operators.marts import trip_enriched_one_weather
+    from ridewx.plans import inputs as I
+    root = tempfile.mkdtemp(prefix="ridewx-stream-")
+    land(docs, f"{root}/landing", 3, order=F.col("landed_at").desc())
+    fact = I.fact(spark, data_dir("sf0.001"))
+    W.store_fact_by_day(fact, f"{root}/fact_by_day")
+    q = W.start_marts_stream(stream_from(spark, f"{root}/landing/*"), f"{root}/fact_by_day", f"{root}/dim",
+                             f"{root}/mart", f"{root}/ck", "available_now")
+    W.run_until_caught_up(q)
+    got = W.read_mart(spark, f"{root}/mart")
+    expected = trip_enriched_one_weather(fact, dim_weather(weather_observations(docs)))
+    assert rows(got, got.columns) == rows(expected, got.columns)
