@@ -30,3 +30,50 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
     if num_partitions:
         props.setdefault("numPartitions", str(num_partitions))
     df.write.jdbc(url, table, mode=mode, properties=props)
+
+
+def execute_jdbc(spark: SparkSession, url: str, statement: str, properties: dict | None = None) -> int:
+    """Run one control statement (such as a DELETE) on the database from the Spark driver.
+
+    No table data passes through the driver: this is for small bookkeeping
+    statements that make a following bulk write idempotent.
+    """
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for key, value in (properties or {}).items():
+        props.setProperty(key, str(value))
+    driver = (properties or {}).get("driver")
+    if driver:
+        jvm.java.lang.Class.forName(driver)
+    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        stmt = conn.createStatement()
+        try:
+            return int(stmt.executeUpdate(statement))
+        finally:
+            stmt.close()
+    finally:
+        conn.close()
+
+
+def jdbc_table_exists(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> bool:
+    """True when ``table`` exists in the database (names compared case-insensitively)."""
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for key, value in (properties or {}).items():
+        props.setProperty(key, str(value))
+    driver = (properties or {}).get("driver")
+    if driver:
+        jvm.java.lang.Class.forName(driver)
+    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        for name in {table, table.upper(), table.lower()}:
+            rs = conn.getMetaData().getTables(None, None, name, None)
+            try:
+                if rs.next():
+                    return True
+            finally:
+                rs.close()
+        return False
+    finally:
+        conn.close()

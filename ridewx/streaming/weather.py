@@ -85,6 +85,35 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def jdbc_batch_writer(url: str, table: str, properties: dict | None = None, tz: str = LOCAL_TIME_ZONE):
+    """A ``foreachBatch`` function appending weather rows to a JDBC table exactly once.
+
+    Rows carry their ``batch_id``. Each call first deletes any rows of its own
+    ``batch_id`` (left by an attempt that failed after writing) and then
+    appends, so replaying a micro-batch never duplicates rows.
+    """
+    from ridewx.sources.jdbc import execute_jdbc, jdbc_table_exists, write_jdbc
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = weather_observations(batch, tz=tz).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if jdbc_table_exists(spark, url, table, properties):
+            # Spark's JDBC writer creates quoted column names, so quote it the same way.
+            execute_jdbc(spark, url, f'DELETE FROM {table} WHERE "batch_id" = {int(batch_id)}', properties)
+        write_jdbc(rows, url, table, mode="append", properties=properties)
+
+    return write_batch
+
+
+def start_weather_stream_jdbc(docs_stream: DataFrame, url: str, table: str, checkpoint: str,
+                              properties: dict | None = None, trigger: str | None = None,
+                              tz: str = LOCAL_TIME_ZONE) -> StreamingQuery:
+    """Append weather rows to a JDBC table, exactly once per micro-batch (see ``jdbc_batch_writer``)."""
+    writer = (docs_stream.writeStream.foreachBatch(jdbc_batch_writer(url, table, properties, tz))
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, trigger).start()
+
+
 def read_weather_table(spark: SparkSession, table: str) -> DataFrame:
     """Rows committed by the stream's file sink (partial files of failed batches excluded)."""
     return read_table(spark, table, WEATHER_SCHEMA).select(*WEATHER_COLUMNS)
