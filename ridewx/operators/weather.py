@@ -46,18 +46,24 @@ def weather_observations(docs: DataFrame, loaded_at: dt.datetime | Column | None
         loaded = F.lit(loaded_at).cast("timestamp")
     source = ["file_name", "landed_at"] if keep_source else []
     parsed = docs.select(*source, parse_first_document("body").alias("_doc"))
-    fields = parsed.select(*source, *[c.alias(n) for n, c in observation_fields("_doc").items()])
-    dt_ok = F.when(F.col("dt").between(-62135596800, 253402300799), F.col("dt"))
+    fields = observation_fields("_doc")
+    dt_ok = F.when(fields["dt"].between(-62135596800, 253402300799), fields["dt"])
     cal = local_calendar(dt_ok, tz)
-    out = fields.select(
-        *source,
-        "temperature", "humidity", "wind_speed", "condition",
-        epoch_to_instant(F.col("dt")).alias("timestamp"),
+    row = F.struct(
+        fields["temperature"].alias("temperature"),
+        fields["humidity"].alias("humidity"),
+        fields["wind_speed"].alias("wind_speed"),
+        fields["condition"].alias("condition"),
+        epoch_to_instant(dt_ok).alias("timestamp"),
         loaded.alias("loaded_at"),
-        weather_category(F.col("condition")).alias("weather_category"),
+        weather_category(fields["condition"]).alias("weather_category"),
         cal["observation_hour"].alias("observation_hour"),
         cal["day_of_week"].alias("day_of_week"),
     )
+    # The fields leave through a one-row generator: the optimizer cannot push a
+    # later filter on them (such as a join's inferred not-null key) below it,
+    # which would otherwise copy the JSON parse into every pushed predicate.
+    out = parsed.select(*source, F.inline(F.array(row)))
     return out.select(*source, *WEATHER_COLUMNS)
 
 
