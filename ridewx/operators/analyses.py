@@ -44,7 +44,8 @@ def duration_distribution(fact: DataFrame, edges=(10.0, 30.0)) -> DataFrame:
     counts = value_counts(b, ["bucket"], "duration_minutes")
     trips = counts.groupBy("bucket").agg(F.sum("_k").alias("trips"))
     medians = median_from_counts(counts, ["bucket"], "duration_minutes", out_col="median_minutes")
-    # The four bucket labels, so an empty bucket still reports zero trips.
+    # The four bucket labels, so an empty bucket still reports zero trips; the
+    # totals and medians have at most one row per label, so broadcasting is safe.
     labels = fact.sparkSession.createDataFrame([(x,) for x in DURATION_BUCKETS], "bucket string")
     total = F.sum("trips").over(Window.partitionBy())
     return (labels.join(F.broadcast(trips), "bucket", "left").join(F.broadcast(medians), "bucket", "left")

@@ -83,7 +83,8 @@ def rank_by_count(df: DataFrame, key: str | Sequence[str], count_col: str = "tri
     """Rank rows by ``count_col`` descending, ties to the smaller key(s); keep the top ``k``.
 
     With ``k`` the top rows are chosen by a distributed top-k before ranking,
-    so the single-partition window only ever sees ``k`` rows.
+    so the single-partition window only ever sees ``k`` rows. Without ``k``
+    the input must already be small (for example one row per hour of day).
     """
     keys = [key] if isinstance(key, str) else list(key)
     order = [F.col(count_col).desc()] + [
