@@ -18,8 +18,6 @@ from ridewx.operators.stats import (
 )
 
 
-
-
 def _count(name: str = "trips") -> Column:
     return F.count(F.lit(1)).alias(name)
 
