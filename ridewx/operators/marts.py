@@ -60,6 +60,18 @@ def trip_summary_per_hour(enriched: DataFrame) -> DataFrame:
                  F.avg("tip_percentage").alias("avg_tip_percentage")))
 
 
+def known_passengers(df: DataFrame, group_col: str = "passenger_count") -> DataFrame:
+    """Rows whose customer-group key is present; 0 is a valid key."""
+    return df.where(F.col(group_col).isNotNull())
+
+
+def high_value_filter(groups: DataFrame, min_trips: int = 10, min_spent: float = 300.0,
+                      min_tip_percentage: float = 15.0) -> DataFrame:
+    """Groups whose trips, spend and mean tip percentage all strictly exceed the thresholds."""
+    return groups.where((F.col("total_trips") > min_trips) & (F.col("total_spent") > min_spent)
+                        & (F.col("avg_tip_percentage") > min_tip_percentage))
+
+
 def high_value_customers(enriched: DataFrame, min_trips: int = 10, min_spent: float = 300.0,
                          min_tip_percentage: float = 15.0,
                          group_col: str = "passenger_count") -> DataFrame:
@@ -67,10 +79,9 @@ def high_value_customers(enriched: DataFrame, min_trips: int = 10, min_spent: fl
 
     Rows with a null group key are dropped first; 0 is a valid key.
     """
-    return (enriched.where(F.col(group_col).isNotNull())
-            .groupBy(group_col)
-            .agg(F.count(F.lit(1)).alias("total_trips"),
-                 F.sum("total_amount").alias("total_spent"),
-                 F.avg("tip_percentage").alias("avg_tip_percentage"))
-            .where((F.col("total_trips") > min_trips) & (F.col("total_spent") > min_spent)
-                   & (F.col("avg_tip_percentage") > min_tip_percentage)))
+    groups = (known_passengers(enriched, group_col)
+              .groupBy(group_col)
+              .agg(F.count(F.lit(1)).alias("total_trips"),
+                   F.sum("total_amount").alias("total_spent"),
+                   F.avg("tip_percentage").alias("avg_tip_percentage")))
+    return high_value_filter(groups, min_trips, min_spent, min_tip_percentage)
