@@ -132,12 +132,7 @@ def _type_family(data_type: T.DataType) -> str:
     return "decimal" if name.startswith("decimal") else name
 
 
-def schema_check(df: DataFrame, required: dict[str, str] | None = None) -> DataFrame:
-    """One row per required column: expected kind, type found (null if absent) and ok.
-
-    Reads only the schema, never the rows.
-    """
-    required = required or REQUIRED_TRIP_COLUMNS
+def _schema_rows(df: DataFrame, required: dict[str, str]) -> list[tuple]:
     found = {f.name.lower(): f.dataType for f in df.schema.fields}
     rows = []
     for column, expected in required.items():
@@ -145,13 +140,22 @@ def schema_check(df: DataFrame, required: dict[str, str] | None = None) -> DataF
         found_name = dtype.simpleString().lower() if dtype is not None else None
         ok = dtype is not None and _type_family(dtype) in _ACCEPTED_TYPES[expected]
         rows.append((column.lower(), expected, found_name, ok))
+    return rows
+
+
+def schema_check(df: DataFrame, required: dict[str, str] | None = None) -> DataFrame:
+    """One row per required column: expected kind, type found (null if absent) and ok.
+
+    Reads only the schema, never the rows.
+    """
+    rows = _schema_rows(df, required or REQUIRED_TRIP_COLUMNS)
     return df.sparkSession.createDataFrame(
         rows, "column string, expected string, found string, ok boolean")
 
 
 def require_schema(df: DataFrame, required: dict[str, str] | None = None) -> None:
     """Raise before a load when the file lacks a required column or has an unusable type."""
-    bad = [(r.column, r.expected, r.found) for r in schema_check(df, required).collect() if not r.ok]
+    bad = [(c, e, f) for c, e, f, ok in _schema_rows(df, required or REQUIRED_TRIP_COLUMNS) if not ok]
     if bad:
         raise ValueError(f"trip file schema check failed (column, expected, found): {bad}")
 
