@@ -29,6 +29,10 @@ def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataF
     spread so that expensive work after it, such as writing or model
     fitting, uses every core.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) leave the layout to AQE.
+        return df
+    return df.repartition(target) if current < target else df

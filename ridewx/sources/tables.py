@@ -69,10 +69,18 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists in the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hpath))
+    except Exception:
+        # Without the JVM gateway (Spark Connect), probe by reading the folder.
+        try:
+            spark.read.parquet(path).schema
+            return True
+        except Exception:
+            return False
 
 
 def merge_into_partitions(spark: SparkSession, path: str, updates: DataFrame, partition_col: str,
