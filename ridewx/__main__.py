@@ -17,6 +17,7 @@ from ridewx.session import build_session
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run the chosen job or stream."""
     parser = argparse.ArgumentParser(prog="ridewx")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list job names")

@@ -146,6 +146,7 @@ def upsert_dim_weather(spark: SparkSession, path: str, batch_dim: DataFrame) ->
 
 
 def read_dim(spark: SparkSession, path: str) -> DataFrame:
+    """The stored dimension without its month partition column (empty if not stored yet)."""
     return read_table(spark, path, _DIM_STORED_SCHEMA).drop("hour_month")
 
 

@@ -22,10 +22,12 @@ PERIOD_END = dt.datetime(2026, 2, 1)
 
 
 def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw trips of the folder."""
     return read_trips(spark, table_path(tables_dir, "trips"))
 
 
 def zones_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone lookup as written (a zones.csv if present, else the Parquet copy)."""
     csv = os.path.join(tables_dir, "zones.csv")
     if os.path.exists(csv):
         return read_zones(spark, csv, "csv")
@@ -33,28 +35,35 @@ def zones_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone lookup with an integer key."""
     return normalize_zone_key(zones_raw(spark, tables_dir))
 
 
 def docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed weather documents of the folder."""
     return read_weather_docs(spark, table_path(tables_dir, "weather_docs"))
 
 
 def fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip fact: trips, pickup zone attributes and six features."""
     return build_trip_fact(trips(spark, tables_dir), zones(spark, tables_dir))
 
 
 def weather(spark: SparkSession, tables_dir: str, loaded_at=None) -> DataFrame:
+    """Weather rows, one per landed document."""
     return weather_observations(docs(spark, tables_dir), loaded_at=loaded_at)
 
 
 def dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly weather dimension."""
     return dim_weather(weather(spark, tables_dir))
 
 
 def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows with every weather row of their pickup hour."""
     return trip_enriched(fact(spark, tables_dir), weather(spark, tables_dir))
 
 
 def one_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows with their pickup hour's dimension weather, one row each."""
     return trip_enriched_one_weather(fact(spark, tables_dir), dim(spark, tables_dir))

@@ -180,6 +180,7 @@ def start_dedup_stream(docs_stream: DataFrame, table: str, checkpoint: str,
 
 
 def read_dedup_table(spark: SparkSession, table: str) -> DataFrame:
+    """The de-duplicated weather rows, in weather table columns."""
     return spark.read.parquet(table).select(*WEATHER_COLUMNS)
 
 
@@ -240,6 +241,7 @@ def start_polls_per_hour_stream(docs_stream: DataFrame, table: str, checkpoint:
 
 
 def read_polls_per_hour(spark: SparkSession, table: str) -> DataFrame:
+    """Observations per local hour, folding the two UTC hours of a repeated autumn hour."""
     return (spark.read.parquet(table).groupBy("hour_start")
             .agg(F.sum("observations").cast("bigint").alias("observations")))
 
@@ -297,4 +299,5 @@ def ensure_mart(spark: SparkSession, fact_by_day: str, dim_table: str, mart_tabl
 
 
 def read_mart(spark: SparkSession, mart_table: str) -> DataFrame:
+    """The live one-weather-per-trip mart, in mart columns."""
     return spark.read.parquet(mart_table).select(*ENRICHED_COLUMNS)
