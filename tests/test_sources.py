@@ -72,3 +72,22 @@ def test_partition_merge_rewrites_only_touched_partitions(spark, tmp_path):
     got = sorted(tuple(r) for r in read_table(spark, path).select("k", "v", "p").collect())
     assert got == [(1, 1, "a"), (2, 5, "b"), (3, 1, "c")]
     assert read_table(spark, path).where(F.col("p") == "a").count() == 1
+
+
+def test_fact_from_a_zone_csv_equals_fact_from_the_parquet_lookup(spark, tmp_path):
+    import csv
+
+    from ridewx.plans import inputs as I
+    tables = data_dir("sf0.001")
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    I.trips(spark, tables).coalesce(1).write.parquet(str(folder / "trips.parquet"))
+    zones = I.zones_raw(spark, tables).collect()
+    with open(folder / "zones.csv", "w", newline="", encoding="utf-8") as fh:
+        writer = csv.writer(fh)
+        writer.writerow(["LocationID", "Borough", "Zone", "service_zone"])
+        for z in zones:
+            writer.writerow([z.locationid, z.borough, z.zone, z.service_zone])
+    from_csv = I.fact(spark, str(folder))
+    from_parquet = I.fact(spark, tables)
+    assert _sorted_rows(from_csv, from_csv.columns) == _sorted_rows(from_parquet, from_parquet.columns)
