@@ -100,3 +100,13 @@ def test_hourly_forecast_covers_observed_hours(spark):
     assert fc.where(F.col("forecast_trips") < 0).count() == 0
     observed = reports.weather_hourly_profile(spark, tables).agg(F.sum("observed_hours")).first()[0]
     assert 0 < fc.count() <= observed
+
+
+def test_forecast_holds_out_the_last_two_weeks(spark):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    fc = models.hourly_demand_forecast(spark, data_dir("sf0.001"))
+    cut = dt.datetime(2026, 1, 18)
+    train_max = fc.where(F.col("split") == "train").agg(F.max("hour_start")).first()[0]
+    test_min = fc.where(F.col("split") == "test").agg(F.min("hour_start")).first()[0]
+    assert train_max < cut <= test_min
