@@ -12,6 +12,7 @@ from ridewx.operators.marts import trip_enriched, trip_enriched_one_weather
 from ridewx.operators.weather import dim_weather, weather_observations
 from ridewx.operators.zones import normalize_zone_key
 from ridewx.session import table_path
+from ridewx.sources.tables import table_exists
 from ridewx.sources.trips import read_trips
 from ridewx.sources.weather_docs import read_weather_docs
 from ridewx.sources.zones import read_zones
@@ -29,7 +30,7 @@ def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zones_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The zone lookup as written (a zones.csv if present, else the Parquet copy)."""
     csv = os.path.join(tables_dir, "zones.csv")
-    if os.path.exists(csv):
+    if table_exists(spark, csv):
         return read_zones(spark, csv, "csv")
     return read_zones(spark, table_path(tables_dir, "zones"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridewx.plans import inputs as I
 from ridewx.plans.batch import read_dim
 from ridewx.session import new_run_folder, table_path
+from ridewx.sources.tables import is_directory
 from ridewx.sources.weather_docs import stream_weather_docs
 from ridewx.streaming import weather as W
 
@@ -24,7 +25,7 @@ NOW = "available_now"
 def docs_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the landed-documents table: a folder of Parquet files, or one file in ``tables_dir``."""
     path = table_path(tables_dir, "weather_docs")
-    if os.path.isdir(path):
+    if is_directory(spark, path):
         return stream_weather_docs(spark, path, None, max_files_per_trigger)
     return stream_weather_docs(spark, os.path.dirname(path), os.path.basename(path), max_files_per_trigger)
 

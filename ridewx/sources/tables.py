@@ -98,3 +98,15 @@ def merge_into_partitions(spark: SparkSession, path: str, updates: DataFrame, pa
     affected = stored.join(touched, partition_col, "left_semi")
     merged = merge(affected, updates).checkpoint(eager=True)
     return replace_partitions(merged, path, [partition_col])
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder in the Hadoop file system of the session."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+    except Exception:
+        import os
+        return os.path.isdir(path)
