@@ -92,7 +92,9 @@ def trip_fact_month_replace(spark: SparkSession, tables_dir: str, out: str | Non
 
     ``loads`` lists ``(from, until, include_null)`` pickup windows cut from the
     trips; each load replaces only the months present in it, so a corrected
-    redelivery of a month never doubles its rows.
+    redelivery of a month never doubles its rows. The default sequence is
+    everything before December 2025 (and undated pickups), then December,
+    then December redelivered together with January.
     """
     out = _out(spark, out, "trip_fact_month_replace")
     path = f"{out}/{FACT_TABLE}_by_month"
