@@ -29,11 +29,11 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
                  r"""|\s+(?!\S)|\s+""")
 
 # Rows are handled in blocks of about this many text bytes or tokens.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 # Pieces contracted by one recursive query.
-PIECES_PER_QUERY = 25_000
+PIECES_PER_QUERY = 8_000
 # A worker's memory of results starts afresh beyond this many entries.
-REMEMBERED = 700_000
+REMEMBERED = 300_000
 
 # Token-position rows know their right neighbour and the token that both would
 # merge into. A step replaces, in every piece, the leftmost pair of lowest rank.
@@ -238,6 +238,7 @@ def _blocks(batch: pa.RecordBatch, column: str, item_bytes: int) -> Iterator[pa.
     for start, end in zip(cuts, cuts[1:]):
         if end > start:
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
