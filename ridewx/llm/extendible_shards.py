@@ -59,7 +59,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = 32 << 20, doc_id: str = "doc
     sized = stored(docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes"),
                                F.xxhash64(doc_id).alias("hash")), "sized")
     directory = stored(shard_directory(sized, max_bytes), "directory")
-    depths = [r.depth for r in directory.select("depth").distinct().collect()]
+    depths = [r.depth for r in directory.select("depth").distinct().collect()] or [0]
     prefixes = F.array(*[F.struct(F.lit(d).alias("depth"), _prefix(F.col("hash"), F.lit(d)).alias("shard")) for d in depths])
     return (sized.select("doc_id", "bytes", F.inline(prefixes)).join(directory, ["shard", "depth"])
             .select("doc_id", "bytes", "shard", "depth", "shard_bytes", "shard_rows"))
