@@ -93,11 +93,9 @@ def trips_per_hour(fact: DataFrame) -> DataFrame:
             .agg(_count("hour_trips")))
 
 
-def hourly_demand_with_weather(fact: DataFrame, dim: DataFrame,
-                               max_broadcast_rows: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
+def hourly_demand_with_weather(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Dimension hours with the trips picked up in each (0 when none)."""
-    counts = broadcast_if_small(trips_per_hour(fact), max_broadcast_rows)
-    return (dim.join(counts, "hour_start", "left")
+    return (dim.join(trips_per_hour(fact), "hour_start", "left")
             .withColumn("hour_trips", F.coalesce("hour_trips", F.lit(0)).cast("bigint")))
 
 

@@ -12,15 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridewx.operators.joins import spread_partitions
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Replace the whole table at ``path`` with ``df``; errors propagate to the caller.
-
-    An unpartitioned write of data held in fewer splits than there are cores
-    is spread first, so the Parquet encoding runs in parallel.
-    """
+    """Replace the whole table at ``path`` with ``df``; errors propagate to the caller."""
     df = _balanced(df, partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -38,7 +33,7 @@ def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """
     if partition_by:
         return df.hint("rebalance", *partition_by)
-    return spread_partitions(df)
+    return df
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:

@@ -12,6 +12,7 @@ the batch transform of ``operators.weather``. Delivery is exactly-once:
 
 from __future__ import annotations
 
+import hashlib
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,22 +124,35 @@ def start_validated_stream(docs_stream: DataFrame, table: str, quarantine: str,
                            trigger: str | None = None, tz: str = LOCAL_TIME_ZONE) -> StreamingQuery:
     """Append valid observations to ``table`` and failing files, with the reason, to ``quarantine``.
 
-    Both outputs are partitioned by ``batch_id`` and each micro-batch
-    overwrites its own partition, so a replayed batch replaces its rows.
+    Both outputs are partitioned by the stream (a hash of its checkpoint folder) and
+    ``batch_id``. Each micro-batch overwrites its own partition, so a replayed batch replaces
+    its rows, and a stream with a new checkpoint leaves earlier rows alone.
     """
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         classified = classify_docs(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         classified = classified.checkpoint(eager=True)
         bad = classified.where(F.col("reason").isNotNull()).select("file_name", "landed_at", "reason", "batch_id")
         good = weather_observations(classified.where(F.col("reason").isNull()), tz=tz).withColumn(
             "batch_id", F.lit(batch_id).cast("bigint"))
-        replace_partitions(bad, quarantine, ["batch_id"])
-        replace_partitions(good, table, ["batch_id"])
+        replace_partitions(bad.withColumn("stream", F.lit(stream)), quarantine, ["stream", "batch_id"])
+        replace_partitions(good.withColumn("stream", F.lit(stream)), table, ["stream", "batch_id"])
 
     writer = docs_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
+def _clocked(observations: DataFrame) -> DataFrame:
+    """Observations with a time, and the clock that moves the watermark.
+
+    An observation dated after its file landed must not make later files count
+    as late, so the clock never runs ahead of the landing time.
+    """
+    return (observations.where(F.col("timestamp").isNotNull())
+            .withColumn("clock", F.least("timestamp", "landed_at")))
+
+
 def start_dedup_stream(docs_stream: DataFrame, table: str, checkpoint: str,
                        max_lateness: str = "7 days", trigger: str | None = None,
                        tz: str = LOCAL_TIME_ZONE, state_partitions: int | None = 4) -> StreamingQuery:
@@ -150,9 +164,9 @@ def start_dedup_stream(docs_stream: DataFrame, table: str, checkpoint: str,
     updated keys are merged into the table (partitioned by observation date),
     so the final table does not depend on how files were split into batches.
     """
-    obs = weather_observations(docs_stream, tz=tz, keep_source=True).where(F.col("timestamp").isNotNull())
+    obs = _clocked(weather_observations(docs_stream, tz=tz, keep_source=True))
     first = F.min(F.struct("landed_at", "file_name", *WEATHER_COLUMNS)).alias("_first")
-    best = (obs.withWatermark("timestamp", max_lateness).groupBy("timestamp").agg(first)
+    best = (obs.withWatermark("clock", max_lateness).groupBy("clock", "timestamp").agg(first)
             .select(*[F.col(f"_first.{c}").alias(c) for c in WEATHER_COLUMNS], "_first.landed_at",
                     "_first.file_name"))
 
@@ -216,9 +230,9 @@ def start_polls_per_hour_stream(docs_stream: DataFrame, table: str, checkpoint:
     counts. Read with ``read_polls_per_hour``, which folds the two UTC hours
     of a repeated autumn hour into one local hour.
     """
-    obs = weather_observations(docs_stream, tz=tz).where(F.col("timestamp").isNotNull())
-    counts = (obs.withWatermark("timestamp", max_lateness)
-              .groupBy(F.window("timestamp", "1 hour"), local_hour_start("timestamp", tz).alias("hour_start"))
+    obs = _clocked(weather_observations(docs_stream, tz=tz, keep_source=True))
+    counts = (obs.withWatermark("clock", max_lateness)
+              .groupBy(F.window("clock", "1 hour"), local_hour_start("timestamp", tz).alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("observations"))
               .select(F.col("window.start").alias("window_start"), "hour_start", "observations"))
     schema = T.StructType([T.StructField("window_start", T.TimestampType()),
@@ -230,7 +244,7 @@ def start_polls_per_hour_stream(docs_stream: DataFrame, table: str, checkpoint:
         updates = batch.withColumn("hour_date", F.to_date("hour_start")).checkpoint(eager=True)
 
         def merge(stored: DataFrame, upd: DataFrame) -> DataFrame:
-            kept = stored.join(upd.select("window_start"), "window_start", "left_anti")
+            kept = stored.join(upd.select("window_start", "hour_start"), ["window_start", "hour_start"], "left_anti")
             return kept.unionByName(upd.select(*schema.fieldNames()))
         merge_into_partitions(batch.sparkSession, table, updates, "hour_date", merge, schema)
 
@@ -262,7 +276,7 @@ def start_marts_stream(docs_stream: DataFrame, fact_by_day: str, dim_table: str,
 
     def refresh(batch_dim: DataFrame, batch_id: int) -> None:
         spark = batch_dim.sparkSession
-        if not table_exists(spark, mart_table):
+        if not _is_complete(spark, mart_table):
             build_mart(spark, fact_by_day, dim_table, mart_table)
             return
         days = batch_dim.select(F.to_date("hour_start").alias("pickup_date")).distinct()
@@ -277,6 +291,11 @@ def start_marts_stream(docs_stream: DataFrame, fact_by_day: str, dim_table: str,
     return start_dim_stream(docs_stream, dim_table, checkpoint, trigger, tz, on_update=refresh)
 
 
+def _is_complete(spark: SparkSession, table: str) -> bool:
+    """Whether a write of the table has ended; one cut off leaves a folder without this marker."""
+    return table_exists(spark, f"{table.rstrip('/')}/_SUCCESS")
+
+
 def store_fact_by_day(fact: DataFrame, fact_by_day: str) -> None:
     """Store the fact partitioned by pickup date, the layout the live mart reads by day."""
     overwrite_table(fact.withColumn("pickup_date", F.to_date("tpep_pickup_datetime")), fact_by_day,
@@ -294,7 +313,7 @@ def build_mart(spark: SparkSession, fact_by_day: str, dim_table: str, mart_table
 
 def ensure_mart(spark: SparkSession, fact_by_day: str, dim_table: str, mart_table: str) -> None:
     """Build the mart if no micro-batch has yet (no weather files have landed)."""
-    if not table_exists(spark, mart_table):
+    if not _is_complete(spark, mart_table):
         build_mart(spark, fact_by_day, dim_table, mart_table)
 
 

@@ -190,3 +190,21 @@ def test_jdbc_batch_replay_does_not_duplicate(spark, docs):
     write(docs.limit(5), 1)
     stored = read_jdbc(spark, url, "WEATHER_REPLAY", properties=props)
     assert stored.count() == 30
+
+
+def test_a_future_observation_keeps_later_files(spark, out_dir):
+    """One made-up document dated 2100 must not make the files after it count as late."""
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from ridewx.streaming.weather import read_dedup_table, start_dedup_stream
+
+    folder = f"{out_dir}/docs"
+    start = dt.datetime(2025, 11, 3, 12, tzinfo=dt.timezone.utc)
+    for n, seconds in enumerate([4102444800] + [int(start.timestamp()) + 3600 * i for i in range(4)]):
+        body = f'{{"main": {{"temp": 1.5, "humidity": 40}}, "weather": [{{"main": "Rain"}}], "dt": {seconds}}}'
+        (spark.createDataFrame([(f"weather_{n}.json", body)], "file_name string, body string")
+         .select("file_name", F.timestamp_seconds(F.lit(int(start.timestamp()) + 3600 * n)).alias("landed_at"), "body")
+         .coalesce(1).write.mode("append").parquet(folder))
+        docs = spark.readStream.schema("file_name string, landed_at timestamp, body string").parquet(folder)
+        start_dedup_stream(docs, f"{out_dir}/table", f"{out_dir}/checkpoint", trigger="available_now").awaitTermination()
+    assert read_dedup_table(spark, f"{out_dir}/table").count() == 5
