@@ -39,7 +39,9 @@ def parse_first_document(body) -> Column:
     """VARIANT of the first JSON document in ``body``; null if it is incomplete.
 
     Later documents in the same text are ignored, which is how a multi-line
-    JSON file reader treats a file holding more than one document.
+    JSON file reader treats a file holding more than one document. A document
+    that repeats a key counts as incomplete, unless the session sets
+    ``spark.sql.variant.allowDuplicateKeys``; then the last value holds.
     """
     return F.try_parse_json(_col(body))
 
@@ -67,16 +69,24 @@ def json_string(doc, path: str) -> Column:
     return F.when(json_type(doc, path) == "STRING", F.try_variant_get(_col(doc), path, "string"))
 
 
-def is_single_json_object(body) -> Column:
-    """True when ``body``, ignoring surrounding white space, is exactly one JSON object.
+def parse_in_list(body) -> Column:
+    """VARIANT list of the documents in ``body``, parsed between added brackets; null if they don't parse."""
+    return F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit("]")))
 
-    Wrapping the text in brackets makes trailing documents or junk a parse
-    error, and an empty body an empty array.
+
+def parses_as_field(body) -> Column:
+    """Whether ``body`` parses as the value of an added object's field."""
+    return F.try_parse_json(F.concat(F.lit('{"":'), _col(body), F.lit("}"))).isNotNull()
+
+
+def is_single_json_object(in_list, as_field) -> Column:
+    """True when a text, ignoring surrounding white space, is exactly one JSON object.
+
+    Takes ``parse_in_list`` and ``parses_as_field`` of the text. A stray closing bracket could end the
+    added list early, and a stray brace the added object, but no text can end both.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit("]")))
-    first = json_type(wrapped, "$[0]")
-    second = json_type(wrapped, "$[1]")
-    return F.coalesce(first.startswith("OBJECT") & second.isNull(), F.lit(False))
+    first, second = json_type(in_list, "$[0]"), json_type(in_list, "$[1]")
+    return F.coalesce(first.startswith("OBJECT") & second.isNull() & _col(as_field), F.lit(False))
 
 
 def epoch_to_instant(seconds) -> Column:

@@ -17,6 +17,8 @@ from ridewx.functions.weather import (
     local_calendar,
     observation_fields,
     parse_first_document,
+    parse_in_list,
+    parses_as_field,
     weather_category,
 )
 from ridewx.schemas import DIM_WEATHER_COLUMNS, WEATHER_COLUMNS
@@ -109,17 +111,16 @@ def merge_dim_weather(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return latest_per_hour(both)
 
 
-def doc_quarantine_reason(body="body",
+def doc_quarantine_reason(in_list, as_field,
                           temperature_range=TEMPERATURE_RANGE,
                           humidity_range=HUMIDITY_RANGE) -> Column:
-    """First validation rule a landed document breaks, or null when it is valid."""
-    doc = parse_first_document(body)
-    temp = json_number(doc, "$.main.temp")
-    hum = json_integer(doc, "$.main.humidity")
-    wind = json_number(doc, "$.wind.speed")
-    cond = json_string(doc, "$.weather[0].main")
-    ts = json_integer(doc, "$.dt")
-    return (F.when(~is_single_json_object(body), "not_json")
+    """First validation rule that a parsed document breaks, or null when it is valid."""
+    temp = json_number(in_list, "$[0].main.temp")
+    hum = json_integer(in_list, "$[0].main.humidity")
+    wind = json_number(in_list, "$[0].wind.speed")
+    cond = json_string(in_list, "$[0].weather[0].main")
+    ts = json_integer(in_list, "$[0].dt")
+    return (F.when(~is_single_json_object(in_list, as_field), "not_json")
             .when(ts.isNull(), "bad_time")
             .when(temp.isNull() | hum.isNull() | wind.isNull(), "missing_measure")
             .when(cond.isNull(), "no_condition")
@@ -129,8 +130,12 @@ def doc_quarantine_reason(body="body",
 
 
 def classify_docs(docs: DataFrame) -> DataFrame:
-    """Landed documents with ``reason`` (null for a valid document)."""
-    return docs.withColumn("reason", doc_quarantine_reason("body"))
+    """Landed documents with ``reason`` (null for a valid document).
+
+    The reason leaves through a one-row generator, so a later filter on it does not repeat the parse.
+    """
+    parsed = docs.select(*docs.columns, parse_in_list("body").alias("_list"), parses_as_field("body").alias("_field"))
+    return parsed.select(*docs.columns, F.explode(F.array(doc_quarantine_reason("_list", "_field"))).alias("reason"))
 
 
 def weather_doc_quarantine(docs: DataFrame) -> DataFrame:

@@ -24,6 +24,14 @@ def normalize_zone_key(zones: DataFrame) -> DataFrame:
     return zones.select(zone_key("locationid").alias("locationid"), *others)
 
 
+def one_zone_per_key(zones_typed: DataFrame) -> DataFrame:
+    """One lookup row per key (the smallest by value), for counts that must not repeat a trip."""
+    attrs = [c for c in zones_typed.columns if c != "locationid"]
+    return (zones_typed.where(F.col("locationid").isNotNull())
+            .groupBy("locationid").agg(F.min(F.struct(*attrs)).alias("_zone"))
+            .select("locationid", "_zone.*"))
+
+
 def zone_keys(zones_typed: DataFrame) -> DataFrame:
     """Distinct non-null zone keys, for existence checks that must not fan out."""
     return zones_typed.select("locationid").where(F.col("locationid").isNotNull()).distinct()

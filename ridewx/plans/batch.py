@@ -57,6 +57,7 @@ def trip_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None
     the quarantined rows as stored.
     """
     out = _out(spark, out, "trip_quarantine")
+    require_schema(I.trips(spark, tables_dir))
     zones = I.zones(spark, tables_dir)
     accepted, quarantined = split_quarantine(I.trips(spark, tables_dir), zones,
                                              I.PERIOD_START, I.PERIOD_END)
@@ -72,6 +73,7 @@ def _with_pickup_date(df: DataFrame) -> DataFrame:
 def trip_fact_by_day_write(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Store the fact partitioned by pickup date; report rows stored per partition."""
     out = _out(spark, out, "trip_fact_by_day_write")
+    require_schema(I.trips(spark, tables_dir))
     fact = _with_pickup_date(I.fact(spark, tables_dir))
     path = overwrite_table(fact, f"{out}/{FACT_TABLE}_by_day", ["pickup_date"])
     stored = spark.read.schema(fact.schema).parquet(path)
@@ -99,6 +101,7 @@ def trip_fact_month_replace(spark: SparkSession, tables_dir: str, out: str | Non
     out = _out(spark, out, "trip_fact_month_replace")
     path = f"{out}/{FACT_TABLE}_by_month"
     trips, zones = I.trips(spark, tables_dir), I.zones(spark, tables_dir)
+    require_schema(trips)
     dec, jan = dt.datetime(2025, 12, 1), dt.datetime(2026, 1, 1)
     loads = loads or [(None, dec, True), (dec, jan, False), (dec, None, False)]
     pickup = F.col("tpep_pickup_datetime")
@@ -112,7 +115,8 @@ def trip_fact_month_replace(spark: SparkSession, tables_dir: str, out: str | Non
         if include_null:
             cond = cond | pickup.isNull()
         replace_fact_months(spark, trips.where(cond), zones, path)
-    return spark.read.parquet(path).drop("pickup_month")
+    schema = T.StructType([*build_trip_fact(trips, zones).schema.fields, T.StructField("pickup_month", T.StringType())])
+    return read_table(spark, path, schema).drop("pickup_month")
 
 
 def store_weather(spark: SparkSession, tables_dir: str, out: str, loaded_at=None) -> str:

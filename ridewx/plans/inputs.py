@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridewx.operators.fact import build_trip_fact
 from ridewx.operators.marts import trip_enriched, trip_enriched_one_weather
 from ridewx.operators.weather import dim_weather, weather_observations
-from ridewx.operators.zones import normalize_zone_key
+from ridewx.operators.zones import normalize_zone_key, one_zone_per_key
 from ridewx.session import table_path
 from ridewx.sources.tables import table_exists
 from ridewx.sources.trips import read_trips
@@ -50,6 +50,11 @@ def fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_trip_fact(trips(spark, tables_dir), zones(spark, tables_dir))
 
 
+def fact_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip fact with one row per trip, even where the lookup lists a zone twice."""
+    return build_trip_fact(trips(spark, tables_dir), one_zone_per_key(zones(spark, tables_dir)))
+
+
 def weather(spark: SparkSession, tables_dir: str, loaded_at=None) -> DataFrame:
     """Weather rows, one per landed document."""
     return weather_observations(docs(spark, tables_dir), loaded_at=loaded_at)
@@ -68,3 +73,8 @@ def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows with their pickup hour's dimension weather, one row each."""
     return trip_enriched_one_weather(fact(spark, tables_dir), dim(spark, tables_dir))
+
+
+def one_weather_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trip once, with its pickup hour's dimension weather."""
+    return trip_enriched_one_weather(fact_once(spark, tables_dir), dim(spark, tables_dir))

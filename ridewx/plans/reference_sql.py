@@ -449,18 +449,24 @@ where dolocationid is null
    or dolocationid not in (select locationid from zones_typed where locationid is not null)
 group by dolocationid"""
 
-ZONE_PAIR_FLOWS_SQL = "with " + FACT_CTE + """
+# For counts of trips, a zone key listed twice gives one row, the smallest by value.
+_ALL_ZONES = "select * from zones_typed where locationid is not null"
+_ONE_ZONE = _ALL_ZONES + """
+      qualify row_number() over (partition by locationid
+        order by borough nulls first, zone nulls first, service_zone nulls first) = 1"""
+
+ZONE_PAIR_FLOWS_SQL = "with " + FACT_CTE.replace(_ALL_ZONES, _ONE_ZONE) + """
 select pulocationid, dolocationid, max(borough) as pickup_borough, count(*) as trips,
        cast(row_number() over (order by count(*) desc, pulocationid nulls last, dolocationid nulls last)
             as integer) as trip_rank
 from fact group by 1, 2
 order by trips desc, pulocationid nulls last, dolocationid nulls last limit 20"""
 
-TIPS_BY_BOROUGH_AND_WEATHER_SQL = "with " + ONE_WEATHER_CTE + """
+TIPS_BY_BOROUGH_AND_WEATHER_SQL = "with " + ONE_WEATHER_CTE.replace(_ALL_ZONES, _ONE_ZONE) + """
 select borough, weather_category, count(*) as trips, avg(tip_percentage) as avg_tip_percentage
 from one_weather group by 1, 2"""
 
-AIRPORT_DEMAND_BY_WEATHER_SQL = "with " + ONE_WEATHER_CTE + """
+AIRPORT_DEMAND_BY_WEATHER_SQL = "with " + ONE_WEATHER_CTE.replace(_ALL_ZONES, _ONE_ZONE) + """
 select weather_category, count(*) as trips,
        count(*) filter (where service_zone = 'Airport') as airport_trips,
        count(*) filter (where service_zone = 'Airport') / count(*) as airport_share

@@ -143,17 +143,17 @@ def weather_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty busiest pickup-to-drop-off zone pairs, for routing and supply planning."""
-    return A.zone_pair_flows(I.fact(spark, tables_dir), k=20)
+    return A.zone_pair_flows(I.fact_once(spark, tables_dir), k=20)
 
 
 def tips_by_borough_and_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips and mean tip percentage per pickup borough and weather category."""
-    return A.tips_by_borough_and_weather(I.one_weather(spark, tables_dir))
+    return A.tips_by_borough_and_weather(I.one_weather_once(spark, tables_dir))
 
 
 def airport_demand_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether bad weather shifts demand to the airports: airport share of pickups per category."""
-    return A.airport_demand_by_weather(I.one_weather(spark, tables_dir))
+    return A.airport_demand_by_weather(I.one_weather_once(spark, tables_dir))
 
 
 def trips_before_period_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:

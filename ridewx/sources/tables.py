@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Replace the whole table at ``path`` with ``df``; errors propagate to the caller."""
     df = _balanced(df, partition_by)

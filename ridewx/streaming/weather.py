@@ -86,21 +86,31 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def jdbc_batch_writer(url: str, table: str, properties: dict | None = None, tz: str = LOCAL_TIME_ZONE):
+def _stream_id(checkpoint: str) -> str:
+    """Name of the stream that keeps this checkpoint; batch ids are unique only within it."""
+    return hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+
+def jdbc_batch_writer(url: str, table: str, checkpoint: str, properties: dict | None = None,
+                      tz: str = LOCAL_TIME_ZONE):
     """A ``foreachBatch`` function appending weather rows to a JDBC table exactly once.
 
-    Rows carry their ``batch_id``. Each call first deletes any rows of its own
-    ``batch_id`` (left by an attempt that failed after writing) and then
-    appends, so replaying a micro-batch never duplicates rows.
+    Rows carry their ``stream`` (a hash of the checkpoint folder) and ``batch_id``. Each call
+    first deletes any rows of its own batch (left by an attempt that failed after writing)
+    and then appends, so replaying a micro-batch never duplicates rows, and a stream with a
+    new checkpoint leaves earlier rows alone.
     """
+    stream = _stream_id(checkpoint)
     from ridewx.sources.jdbc import execute_jdbc, jdbc_table_exists, write_jdbc
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = weather_observations(batch, tz=tz).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        rows = weather_observations(batch, tz=tz).withColumns(
+            {"stream": F.lit(stream), "batch_id": F.lit(batch_id).cast("bigint")})
         if jdbc_table_exists(spark, url, table, properties):
             # Spark's JDBC writer creates quoted column names, so quote it the same way.
-            execute_jdbc(spark, url, f'DELETE FROM {table} WHERE "batch_id" = {int(batch_id)}', properties)
+            execute_jdbc(spark, url, f'DELETE FROM {table} WHERE "stream" = \'{stream}\' AND "batch_id" = {int(batch_id)}',
+                         properties)
         write_jdbc(rows, url, table, mode="append", properties=properties)
 
     return write_batch
@@ -110,7 +120,7 @@ def start_weather_stream_jdbc(docs_stream: DataFrame, url: str, table: str, chec
                               properties: dict | None = None, trigger: str | None = None,
                               tz: str = LOCAL_TIME_ZONE) -> StreamingQuery:
     """Append weather rows to a JDBC table, exactly once per micro-batch (see ``jdbc_batch_writer``)."""
-    writer = (docs_stream.writeStream.foreachBatch(jdbc_batch_writer(url, table, properties, tz))
+    writer = (docs_stream.writeStream.foreachBatch(jdbc_batch_writer(url, table, checkpoint, properties, tz))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
 
@@ -128,7 +138,7 @@ def start_validated_stream(docs_stream: DataFrame, table: str, quarantine: str,
     ``batch_id``. Each micro-batch overwrites its own partition, so a replayed batch replaces
     its rows, and a stream with a new checkpoint leaves earlier rows alone.
     """
-    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+    stream = _stream_id(checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         classified = classify_docs(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -195,7 +205,7 @@ def start_dedup_stream(docs_stream: DataFrame, table: str, checkpoint: str,
 
 def read_dedup_table(spark: SparkSession, table: str) -> DataFrame:
     """The de-duplicated weather rows, in weather table columns."""
-    return spark.read.parquet(table).select(*WEATHER_COLUMNS)
+    return read_weather_table(spark, table)
 
 
 def start_dim_stream(docs_stream: DataFrame, dim_table: str, checkpoint: str,
@@ -256,7 +266,8 @@ def start_polls_per_hour_stream(docs_stream: DataFrame, table: str, checkpoint:
 
 def read_polls_per_hour(spark: SparkSession, table: str) -> DataFrame:
     """Observations per local hour, folding the two UTC hours of a repeated autumn hour."""
-    return (spark.read.parquet(table).groupBy("hour_start")
+    counts = read_table(spark, table, "hour_start timestamp_ntz, observations bigint")
+    return (counts.groupBy("hour_start")
             .agg(F.sum("observations").cast("bigint").alias("observations")))
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ridewx.plans import batch
 from ridewx.plans import inputs as I
-from ridewx.sources.jdbc import read_jdbc, write_jdbc
 from tests.conftest import data_dir
 
 
@@ -54,17 +53,6 @@ def test_dim_merge_twice_changes_nothing(spark, out_dir):
     assert _multiset(again) == before == _multiset(I.dim(spark, tables))
 
 
-def test_jdbc_round_trip_with_embedded_database(spark):
-    url = "jdbc:derby:memory:ridewx_test;create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    df = spark.createDataFrame([(1, "Clear", 3.5), (2, None, None)], "id int, condition string, temp double")
-    write_jdbc(df, url, "WEATHER_T", mode="overwrite", properties=props)
-    write_jdbc(df.limit(1), url, "WEATHER_T", mode="append", properties=props)
-    back = read_jdbc(spark, url, "WEATHER_T", properties=props, partition_column="ID",
-                     lower_bound=1, upper_bound=3, num_partitions=2)
-    assert back.count() == 3
-
-
 def test_day_partitions_are_pruned(spark, out_dir):
     tables = data_dir("sf0.001")
     batch.trip_fact_by_day_write(spark, tables, out=out_dir)

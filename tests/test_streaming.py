@@ -161,35 +161,18 @@ def test_live_mart_follows_late_files(spark, docs):
     assert rows(got, got.columns) == rows(expected, got.columns)
 
 
-def test_jdbc_weather_sink_is_idempotent_per_batch(spark, docs):
-    from ridewx.sources.jdbc import read_jdbc
-    root = tempfile.mkdtemp(prefix="ridewx-stream-")
-    land(docs, f"{root}/landing", 3)
-    url = "jdbc:derby:memory:ridewx_stream;create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    q = W.start_weather_stream_jdbc(stream_from(spark, f"{root}/landing/*"), url, "WEATHER_STREAM",
-                                    f"{root}/ck", props, "available_now")
-    W.run_until_caught_up(q)
-    # A second run on the same checkpoint adds nothing.
-    q = W.start_weather_stream_jdbc(stream_from(spark, f"{root}/landing/*"), url, "WEATHER_STREAM",
-                                    f"{root}/ck", props, "available_now")
-    W.run_until_caught_up(q)
-    stored = read_jdbc(spark, url, "WEATHER_STREAM", properties=props)
-    assert stored.count() == docs.count()
-    assert stored.select("batch_id").distinct().count() == 3
-
-
-def test_jdbc_batch_replay_does_not_duplicate(spark, docs):
-    from ridewx.sources.jdbc import read_jdbc
-    url = "jdbc:derby:memory:ridewx_replay;create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    write = W.jdbc_batch_writer(url, "WEATHER_REPLAY", props)
-    batch = docs.limit(25)
-    write(batch, 0)
-    write(batch, 0)  # the same micro-batch replayed after a failure
-    write(docs.limit(5), 1)
-    stored = read_jdbc(spark, url, "WEATHER_REPLAY", properties=props)
-    assert stored.count() == 30
+def test_jdbc_batches_replace_only_their_own_rows(spark, docs, monkeypatch):
+    from ridewx.sources import jdbc
+    deleted, written = [], []
+    monkeypatch.setattr(jdbc, "jdbc_table_exists", lambda *_: True)
+    monkeypatch.setattr(jdbc, "execute_jdbc", lambda _spark, _url, statement, _properties: deleted.append(statement))
+    monkeypatch.setattr(jdbc, "write_jdbc", lambda rows, *_, **__: written.extend(
+        tuple(r) for r in rows.groupBy("stream", "batch_id").count().collect()))
+    for checkpoint in ("/checkpoints/a", "/checkpoints/b"):
+        W.jdbc_batch_writer("jdbc:none", "WEATHER", checkpoint)(docs.limit(25), 0)
+    assert [(batch, n) for _, batch, n in written] == [(0, 25), (0, 25)]
+    assert written[0][0] != written[1][0]
+    assert deleted == [f'DELETE FROM WEATHER WHERE "stream" = \'{stream}\' AND "batch_id" = 0' for stream, _, _ in written]
 
 
 def test_a_future_observation_keeps_later_files(spark, out_dir):

@@ -108,3 +108,11 @@ def test_hour_bucket_join_and_fan_out(spark):
         (3, True), (3, True), (4, False)]
     one = trip_enriched_one_weather(fact, dim_weather(weather)).collect()
     assert len(one) == 2
+
+
+def test_only_a_whole_document_is_valid(spark):
+    good = doc(1700000000)
+    # Made-up damage around a valid document.
+    bodies = [f" {good}\n", good + "]", good + "] junk", good + "}", good + "} junk", good + ",", good + " junk", f"[{good}]", "", None]
+    found = {r.file_name for r in weather_doc_quarantine(docs_df(spark, bodies)).where("reason = 'not_json'").collect()}
+    assert found == {f"weather_{i:04d}.json" for i in range(1, len(bodies))}
