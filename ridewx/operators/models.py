@@ -7,13 +7,13 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewx.functions.timecols import ntz_literal
-from ridewx.operators.analyses import hourly_demand_with_weather
+from ridewx.operators.analyses import hour_spine, hourly_demand_with_weather, trips_per_hour
 from ridewx.operators.joins import spread_partitions
 
 
@@ -83,71 +83,80 @@ def regression_metrics(scored: DataFrame, label: str, predictions: dict[str, Col
     return out
 
 
+def fill_with_medians(data: DataFrame, train: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace nulls by the training rows' approximate median, or by 0 where no row has a value."""
+    medians = train.agg(*[F.percentile_approx(c, 0.5).alias(c) for c in columns]).first()
+    return data.withColumns({c: F.coalesce(c, F.lit(float(medians[c] or 0.0))) for c in columns})
+
+
 _METRICS_SCHEMA = "model string, split string, rows bigint, rmse double, mae double, r2 double"
 
 
 def tip_percentage_model(one_weather: DataFrame, card_code: int = 1, test_fraction: float = 0.2,
-                         seed: int = 7, reg_param: float = 0.01) -> DataFrame:
+                         seed: int = 7, reg_param: float = 0.3) -> DataFrame:
     """Fit a tip-percentage model for card trips and score it on held-out trips.
 
-    Features: distance, duration, temperature and wind (imputed with training
-    medians when null), and one-hot pickup hour, weekday, pickup zone and
-    weather category. Returns RMSE, MAE and R^2 on the training and held-out
-    trips for the model and for a baseline predicting the training mean.
+    Features: distance and duration on a log scale, temperature and wind, and one-hot
+    pickup hour, weekday, pickup zone and weather category; nulls become training medians. The Huber loss
+    keeps a few extreme tips from dominating the fit. Trips equal in every feature fall on
+    the same side of the split. Returns RMSE, MAE and R^2 on the training and held-out trips for the
+    model and for constant predictions of the training mean and median. Without training trips, all
+    metrics are null.
     """
     cats = ["pickup_hour_of_day", "pickup_weekday", "pulocationid", "weather_category"]
     nums = ["trip_distance", "duration_minutes", "temperature", "wind_speed"]
+    values = {c: F.col(c).cast("double") for c in nums}
+    values |= {c: F.log1p(F.greatest(values[c], F.lit(0.0))) for c in nums[:2]}
     data = (one_weather.where((F.col("payment_type") == card_code) & F.col("tip_percentage").isNotNull())
             .select(F.col("tip_percentage").alias("label"),
-                    *[F.col(c).cast("string").alias(c) for c in cats],
-                    *[F.col(c).cast("double").alias(c) for c in nums]))
-    # The training set is read by several passes (indexing, imputing, fitting,
+                    *[F.coalesce(F.col(c).cast("string"), F.lit("none")).alias(c) for c in cats],
+                    *[v.alias(c) for c, v in values.items()]))
+    # The training set is read by several passes (indexing, medians, fitting,
     # scoring); a reliable checkpoint computes the join once and cuts lineage.
     data = spread_partitions(data).checkpoint(eager=True)
-    train, test = data.randomSplit([1 - test_fraction, test_fraction], seed=seed)
+    held_out = F.pmod(F.xxhash64(*cats, *nums, F.lit(seed)), F.lit(10_000)) < int(test_fraction * 10_000)
+    data = fill_with_medians(data.withColumn("held_out", held_out), data.where(~held_out), nums)
+    train = data.where(~F.col("held_out"))
+    mean, median = train.agg(F.avg("label"), F.percentile_approx("label", 0.5)).first()
+    names = ("linear_regression", "training_mean", "training_median")
+    if mean is None:
+        rows = [(name, split, 0, None, None, None) for split in ("train", "test") for name in names]
+        return one_weather.sparkSession.createDataFrame(rows, _METRICS_SCHEMA)
     stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
                             handleInvalid="keep"),
-              Imputer(inputCols=nums, outputCols=[f"{c}_im" for c in nums], strategy="median"),
-              VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + [f"{c}_im" for c in nums],
-                              outputCol="features", handleInvalid="keep"),
-              LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                               elasticNetParam=0.0)]
-    model = Pipeline(stages=stages).fit(train)
-    mean = train.agg(F.avg("label")).first()[0] or 0.0
+              VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + nums, outputCol="features"),
+              LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, loss="huber")]
+    scored = Pipeline(stages=stages).fit(train).transform(data)
+    predictions = dict(zip(names, (F.col("prediction"), F.lit(float(mean)), F.lit(float(median)))))
     rows = []
-    for split, part in (("train", train), ("test", test)):
-        rows += regression_metrics(model.transform(part), "label",
-                                   {"linear_regression": F.col("prediction"),
-                                    "training_mean": F.lit(float(mean))}, split)
+    for split, part in (("train", ~F.col("held_out")), ("test", F.col("held_out"))):
+        rows += regression_metrics(scored.where(part), "label", predictions, split)
     return one_weather.sparkSession.createDataFrame(rows, _METRICS_SCHEMA)
 
 
 def hourly_demand_forecast(fact: DataFrame, dim: DataFrame, start: dt.datetime, end: dt.datetime,
                            holdout_from: dt.datetime, reg_param: float = 0.1) -> DataFrame:
-    """Forecast trips per observed local hour from hour of day, weekday and weather.
+    """Forecast trips for every local hour of [start, end) from hour of day, weekday and weather.
 
-    Trained on hours before ``holdout_from`` and scored on every hour of
-    [start, end); returns ``hour_start, split, trips, forecast_trips``.
+    Trained on hours before ``holdout_from``. Hours without weather are forecast from their hour
+    and weekday, with median weather. Returns ``hour_start, split, trips, forecast_trips``.
     """
-    hours = hourly_demand_with_weather(fact, dim).where(
-        (F.col("hour_start") >= ntz_literal(start))
-        & (F.col("hour_start") < ntz_literal(end)))
-    cut = ntz_literal(holdout_from)
+    hours = (hour_spine(fact.sparkSession, start, end).join(trips_per_hour(fact), "hour_start", "left")
+             .join(dim, "hour_start", "left"))
+    nums = ["temperature", "wind_speed", "humidity"]
     data = hours.select(
-        "hour_start", F.col("hour_trips").cast("double").alias("label"),
+        "hour_start", F.coalesce("hour_trips", F.lit(0)).cast("double").alias("label"),
         F.concat_ws("-", F.dayofweek("hour_start").cast("string"), F.hour("hour_start").cast("string")).alias("slot"),
         F.coalesce("weather_category", F.lit("none")).alias("weather_category"),
-        F.col("temperature"), F.col("wind_speed"), F.col("humidity").cast("double").alias("humidity"),
-        F.when(F.col("hour_start") < cut, "train").otherwise("test").alias("split")).checkpoint(eager=True)
-    nums = ["temperature", "wind_speed", "humidity"]
+        *[F.col(c).cast("double").alias(c) for c in nums],
+        F.when(F.col("hour_start") < ntz_literal(holdout_from), "train").otherwise("test").alias("split")).checkpoint(eager=True)
+    data = fill_with_medians(data, data.where("split = 'train'"), nums)
     stages = [StringIndexer(inputCols=["slot", "weather_category"], outputCols=["slot_ix", "cat_ix"],
                             handleInvalid="keep"),
               OneHotEncoder(inputCols=["slot_ix", "cat_ix"], outputCols=["slot_oh", "cat_oh"], handleInvalid="keep"),
-              Imputer(inputCols=nums, outputCols=[f"{c}_im" for c in nums], strategy="median"),
-              VectorAssembler(inputCols=["slot_oh", "cat_oh"] + [f"{c}_im" for c in nums], outputCol="features"),
+              VectorAssembler(inputCols=["slot_oh", "cat_oh", *nums], outputCol="features"),
               LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param)]
-    model = Pipeline(stages=stages).fit(data.where(F.col("split") == "train"))
-    scored = model.transform(data)
+    scored = Pipeline(stages=stages).fit(data.where("split = 'train'")).transform(data)
     return scored.select("hour_start", "split", F.col("label").cast("bigint").alias("trips"),
                          F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_trips"))

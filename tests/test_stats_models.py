@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
@@ -9,9 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridewx.operators.models import least_squares
+from ridewx.operators.models import least_squares, tip_percentage_model
 from ridewx.operators.stats import approx_quantiles_by_group, exact_median_by_group, pearson, rank_by_count
-from ridewx.plans import models, reports
+from ridewx.plans import models
 from tests.conftest import data_dir
 
 
@@ -86,24 +87,45 @@ def test_weather_demand_effects_matches_numpy_on_small_tables(spark):
 def test_tip_model_reports_held_out_metrics(spark):
     out = models.tip_percentage_model(spark, data_dir("sf0.001")).collect()
     by = {(r.model, r.split): r for r in out}
-    assert set(by) == {(m, s) for m in ("linear_regression", "training_mean") for s in ("train", "test")}
+    assert set(by) == {(m, s) for m in ("linear_regression", "training_mean", "training_median") for s in ("train", "test")}
     assert by[("linear_regression", "test")].rows > 0
-    # The fitted model is no worse than the mean on the data it was trained on.
-    assert by[("linear_regression", "train")].rmse <= by[("training_mean", "train")].rmse + 1e-9
 
 
-def test_hourly_forecast_covers_observed_hours(spark):
+def test_tip_model_learns_from_distance_despite_extreme_tips(spark):
+    """Made-up trips: the tip percentage grows with distance, and one tip in a hundred is absurd."""
+    trips = spark.range(3000).select(
+        F.lit(1).alias("payment_type"), (F.rand(1) * 20).alias("trip_distance"), F.lit(10.0).alias("duration_minutes"),
+        F.lit(None).cast("double").alias("temperature"), F.lit(2.0).alias("wind_speed"), (F.col("id") % 24).alias("pickup_hour_of_day"),
+        F.lit("Lundi").alias("pickup_weekday"), (F.col("id") % 5).alias("pulocationid"), F.lit(None).cast("string").alias("weather_category"),
+        F.when(F.col("id") % 100 == 0, 5000.0).alias("absurd"))
+    trips = trips.withColumn("tip_percentage", F.coalesce("absurd", 5 + 10 * F.log1p("trip_distance") + F.randn(2)))
+    found = {(r.model, r.split): r for r in tip_percentage_model(trips).collect()}
+    model, constant = found["linear_regression", "test"], found["training_median", "test"]
+    assert 400 < model.rows < 800
+    assert model.mae < constant.mae
+
+
+def test_models_run_without_weather_or_trips(spark):
+    from ridewx.operators import models as M
+    from ridewx.plans import inputs as I
+    tables = data_dir("sf0.001")
+    no_dim, fact = I.dim(spark, tables).limit(0), I.fact(spark, tables)
+    from ridewx.operators.marts import trip_enriched_one_weather
+    for trips in (fact, fact.limit(0)):
+        assert M.tip_percentage_model(trip_enriched_one_weather(trips, no_dim)).count() == 6
+        assert M.hourly_demand_forecast(trips, no_dim, I.PERIOD_START, I.PERIOD_END, dt.datetime(2026, 1, 18)).count() == 2208
+
+
+def test_hourly_forecast_covers_every_hour(spark):
     tables = data_dir("sf0.001")
     fc = models.hourly_demand_forecast(spark, tables)
     splits = {r.split for r in fc.select("split").distinct().collect()}
     assert splits == {"train", "test"}
     assert fc.where(F.col("forecast_trips") < 0).count() == 0
-    observed = reports.weather_hourly_profile(spark, tables).agg(F.sum("observed_hours")).first()[0]
-    assert 0 < fc.count() <= observed
+    assert fc.count() == 92 * 24
 
 
 def test_forecast_holds_out_the_last_two_weeks(spark):
-    import datetime as dt
     from pyspark.sql import functions as F
     fc = models.hourly_demand_forecast(spark, data_dir("sf0.001"))
     cut = dt.datetime(2026, 1, 18)
