@@ -30,6 +30,8 @@ PATTERNS = 256
 _CLASSES = np.arange(256, dtype=np.int64)
 for _low, _high, _class in ((97, 122, 97), (65, 90, 65), (48, 57, 48), (128, 255, 97), (9, 13, 10)):
     _CLASSES[_low:_high + 1] = _class
+# Which code points are capitals; there are none above.
+_CAPITALS = np.array([chr(c).isupper() for c in range(0x20000)] + [False])
 
 
 def content_view(text: str | None) -> np.ndarray:
@@ -42,10 +44,12 @@ def content_view(text: str | None) -> np.ndarray:
 def metadata_view(text: str | None, lang: str | None, source: str | None) -> np.ndarray:
     """Size, lines, marks and capitals of the page, with its language and source."""
     text = text or ""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    capitals = np.count_nonzero(_CAPITALS[np.minimum(points, len(_CAPITALS) - 1)])
     n, words, lines = max(1, len(text)), max(1, text.count(" ")), text.count("\n") + 1
     bars, stops = text.count("|"), text.count(".") + text.count(",")
     numbers = [np.log(n), np.log(lines), np.log(n / lines), n / words / 10, 10 * stops / words,
-               10 * bars / words, 10 * text.count("!") / words, sum(map(str.isupper, text[::7])) * 7 / n * 10]
+               10 * bars / words, 10 * text.count("!") / words, 10 * capitals / n]
     groups = np.zeros(16)
     for value, start in ((lang, 0), (source, 8)):
         groups[start + sum((value or "?").encode()) % 8] = 1

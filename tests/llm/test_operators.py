@@ -174,3 +174,8 @@ def test_classifiers_separate_held_out_texts(spark):
     assert sum((good[i] >= 0.5) == bool(q) for i, (q, _) in truth.items()) >= 0.95 * len(truth)
     assert all(r.score == 0 for r in toxicity.toxicity_scores(docs, known.limit(0)).collect())
     assert quality.quality_scores(docs.limit(0), known).count() == 0
+
+
+def test_capitals_are_counted_over_the_whole_text():
+    assert quality.metadata_view("Ab", None, None)[7] == 5
+    assert quality.metadata_view("aBCÉЖ" + "x" * 5 + "😀" * 10, None, None)[7] == 2
