@@ -9,24 +9,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridewx.llm.shingles import word_hashes
+from ridewx.llm.shingles import placed_word_hashes
 
 # Everything but letters, digits and bytes of wider characters separates words.
-_APART = {c: " " for c in range(128) if not chr(c).isalnum()}
-
-
+_APART = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 # Bytes at the beginning of a word that stand for its stem.
 _STEMS = (5, 6, 7, 8, 10)
+# Texts are hashed together until they have so many bytes.
+_BYTES_AT_ONCE = 1 << 18
 
 
-def word_features(text: str | None, bits: int) -> np.ndarray:
-    """The distinct hashed words and stems of a text, without punctuation.
+def word_features(texts: list[str | None], bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashed words and stems of each text, without punctuation.
 
-    What occurs more than once also counts as a second feature.
+    Returns the text's number and the hash of each feature, by text. What a text has more than
+    once also counts as a second feature.
     """
-    found, times = np.unique(word_hashes((text or "").translate(_APART), _STEMS), return_counts=True)
-    found = np.concatenate([found, found[times > 1] * np.uint64(0x9E3779B97F4A7C15)])
-    return (found >> np.uint64(64 - bits)).astype(np.int32)
+    numbers, features = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+    first, waiting, size = 0, [], 0
+    for at, text in enumerate(texts, 1):
+        waiting.append((text or "").lower().encode("utf-8", "surrogatepass"))
+        size += len(waiting[-1])
+        if size < _BYTES_AT_ONCE and len(waiting) < 1 << 20 and at < len(texts):
+            continue
+        places, hashes = placed_word_hashes(b" ".join(waiting).translate(_APART), _STEMS)
+        owner = np.searchsorted(np.cumsum([len(t) + 1 for t in waiting]), places, "right").astype(np.uint64)
+        # The text's number in the upper 20 bits, and 44 bits of the hash.
+        keys, times = np.unique(owner << np.uint64(44) | hashes >> np.uint64(20), return_counts=True)
+        again = keys[times > 1]
+        found = np.concatenate([keys << np.uint64(20), (again << np.uint64(20)) * np.uint64(0x9E3779B97F4A7C15)])
+        owner = np.concatenate([keys, again]) >> np.uint64(44)
+        order = np.argsort(owner, kind="stable")
+        numbers.append(owner[order].astype(np.int64) + first)
+        features.append((found[order] >> np.uint64(64 - bits)).astype(np.int32))
+        first, waiting, size = at, [], 0
+    return np.concatenate(numbers), np.concatenate(features)
 
 
 def bounded_sample(rows: DataFrame, size: int, seed: int, key: str = "doc_id") -> DataFrame:

@@ -34,7 +34,12 @@ def word_hashes(text: str, beginnings: tuple[int, ...] = ()) -> np.ndarray:
 
     Hashes of the first bytes of longer words follow, for each length in ``beginnings``.
     """
-    data = np.frombuffer(text.lower().encode("utf-8", "surrogatepass"), np.uint8)
+    return placed_word_hashes(text.lower().encode("utf-8", "surrogatepass"), beginnings)[1]
+
+
+def placed_word_hashes(text: bytes, beginnings: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """The place where each word starts, and the hashes that ``word_hashes`` gives."""
+    data = np.frombuffer(text, np.uint8)
     blank = np.ones(len(data) + 2, np.int8)
     blank[1:-1] = (data == 32) | ((data >= 9) & (data <= 13))
     edges = np.diff(blank)
@@ -43,8 +48,9 @@ def word_hashes(text: str, beginnings: tuple[int, ...] = ()) -> np.ndarray:
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data + np.uint64(1)) * up, out=total[1:])
     parts = [(starts, ends, 0)] + [(starts[ends - starts > n], starts[ends - starts > n] + n, 1 << 32) for n in beginnings]
-    return np.concatenate([mixed((total[end] - total[start]) * down[start] + (end - start + kind).astype(np.uint64))
-                           for start, end, kind in parts])
+    return (np.concatenate([start for start, _, _ in parts]),
+            mixed(np.concatenate([(total[end] - total[start]) * down[start] + (end - start + kind).astype(np.uint64)
+                                  for start, end, kind in parts])))
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:

@@ -179,3 +179,21 @@ def test_classifiers_separate_held_out_texts(spark):
 def test_capitals_are_counted_over_the_whole_text():
     assert quality.metadata_view("Ab", None, None)[7] == 5
     assert quality.metadata_view("aBCÉЖ" + "x" * 5 + "😀" * 10, None, None)[7] == 2
+
+
+def test_rare_toxic_words_are_learnt_from_all_documents(spark):
+    # Made-up texts: each insult occurs in three of 999 toxic texts, and all other words in both kinds.
+    texts = [f"plain words {i % 7}" + f" {i // 45:03d}insult" * (i % 15 == 0) for i in range(14_985)]
+    known = spark.createDataFrame([(i, int(i % 15 == 0)) for i in range(0, 14_985, 5)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(documents(spark, texts), known).select("doc_id", "score").collect()}
+    assert min(scores[i] for i in range(0, 14_985, 15)) > 0.7 > 0.3 > max(scores[i] for i in range(5, 14_985, 15))
+
+
+def test_tasks_sum_the_same_outputs_as_the_driver(spark, monkeypatch):
+    docs = documents(spark, ["one two", "two one", "two", None, "three"] * 20).repartition(3)
+    code = np.full(1 << toxicity.FEATURE_BITS, -1, np.int32)
+    code[np.unique(toxicity.word_features(["one two"], toxicity.FEATURE_BITS)[1])] = [0, 1]
+    weights = np.array([0.5, -1.0, 0.25])
+    here = toxicity._outputs_of_all(docs, code)(weights)
+    monkeypatch.setattr(toxicity, "MAX_WORDS_HERE", 0)
+    assert np.allclose(toxicity._outputs_of_all(docs, code)(weights), here)
