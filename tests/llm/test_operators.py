@@ -197,3 +197,13 @@ def test_tasks_sum_the_same_outputs_as_the_driver(spark, monkeypatch):
     here = toxicity._outputs_of_all(docs, code)(weights)
     monkeypatch.setattr(toxicity, "MAX_WORDS_HERE", 0)
     assert np.allclose(toxicity._outputs_of_all(docs, code)(weights), here)
+
+
+def test_the_surest_of_all_documents_are_proposed(spark):
+    texts = ["some plain words"] * 6_000
+    for i in (17, 2_500, 5_999):
+        texts[i] = "!" * (i % 10 + 1)
+    models = [np.zeros(quality.PATTERNS + 1), np.zeros(25)]
+    models[1][6] = 1.0  # exclamation marks
+    found = quality.most_sure(documents(spark, texts).repartition(3), models, (5, 2), [np.array([], int), np.array([17])])
+    assert [t[1] for t in found[1, 1]] == [5_999, 2_500] and not found[1, 0] and not found[0, 1]
