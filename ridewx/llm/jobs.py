@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewx.llm import byte_bpe, hamming_search, personal_data, quality, toxicity
+from ridewx.llm import byte_bpe, hamming_search, personal_data, quality, token_files, toxicity
 from ridewx.llm.extendible_shards import assign_shards
 from ridewx.llm.shingle_join import similar_texts
 from ridewx.llm.source_mix import mix_sources
 from ridewx.llm.vector_near_dups import near_duplicates
-from ridewx.session import table_path
+from ridewx.session import new_run_folder, table_path
 
 # One row in so many is a query of the search job.
 QUERY_EVERY = 50
+# The id that ends each document in stored token files.
+END_ID = 2
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,6 +37,13 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of each document's token ids, read back from the files that store them."""
+    folder = new_run_folder(spark, "token_files")
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), folder, token_files.read_tokenizer(), END_ID)
+    return token_files.with_checksum(token_files.read_token_files(spark, folder))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources by weight takes of each document."""
     return mix_sources(_table(spark, tables_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
