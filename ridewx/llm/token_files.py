@@ -29,6 +29,8 @@ from ridewx.llm import byte_bpe
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 128 << 10
+# Chunks of text given to the tokenizer at once.
+CHUNKS_AT_ONCE = 10_000
 _FILE_SCHEMA = "file int, {id} {kind}, place long, n_tokens long, token_ids array<int>"
 
 
@@ -36,6 +38,8 @@ class _Encoder(byte_bpe._Codec):
     """A tokenizer that encodes each distinct chunk of text once per worker."""
 
     def __init__(self, tokenizer: str):
+        # Spark already runs a task on each core; more threads only get in each other's way.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
@@ -43,8 +47,11 @@ class _Encoder(byte_bpe._Codec):
         self.encoded = byte_bpe._Memory(self._encode_chunks)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(chunks.cast(pa.string()).to_pylist(), add_special_tokens=False)]
-        return pa.array(ids, pa.list_(pa.int32()))
+        lists = []
+        for at in range(0, max(len(chunks), 1), CHUNKS_AT_ONCE):
+            texts = chunks[at:at + CHUNKS_AT_ONCE].cast(pa.string()).to_pylist()
+            lists.append(pa.array([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)], pa.list_(pa.int32())))
+        return pa.concat_arrays(lists)
 
 
 @lru_cache(maxsize=2)
