@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,15 +31,15 @@ HUMIDITY_RANGE = (0, 100)
 
 
 def weather_observations(docs: DataFrame, loaded_at: dt.datetime | Column | None = None,
-                         tz: str = LOCAL_TIME_ZONE, keep_source: bool = False) -> DataFrame:
+                         tz: str = LOCAL_TIME_ZONE, keep_source: bool | Sequence[str] = False) -> DataFrame:
     """One weather row per landed document: parse, flatten, label and add calendar fields.
 
     The same transform serves the stream and the batch backfill. Fields come
     from the body's first JSON document; a body that is not complete JSON
     yields a row of nulls (labelled with the default category). ``loaded_at``
     is the processing time unless a fixed value is given. With
-    ``keep_source`` the ``file_name`` and ``landed_at`` of the document are
-    kept as well.
+    ``keep_source`` the ``file_name`` and ``landed_at`` of the document, or the
+    columns it lists, are kept as well.
     """
     if loaded_at is None:
         loaded = F.current_timestamp()
@@ -46,7 +47,7 @@ def weather_observations(docs: DataFrame, loaded_at: dt.datetime | Column | None
         loaded = loaded_at
     else:
         loaded = F.lit(loaded_at).cast("timestamp")
-    source = ["file_name", "landed_at"] if keep_source else []
+    source = ["file_name", "landed_at"] if keep_source is True else list(keep_source or [])
     parsed = docs.select(*source, parse_first_document("body").alias("_doc"))
     fields = observation_fields("_doc")
     dt_ok = F.when(fields["dt"].between(-62135596800, 253402300799), fields["dt"])

@@ -19,6 +19,7 @@ from ridewx.operators.quality import require_schema
 from ridewx.operators.marts import high_value_customers, trip_enriched, trip_summary_per_hour
 from ridewx.operators.weather import classify_docs, dim_weather, merge_dim_weather, weather_observations
 from ridewx.plans import inputs as I
+from ridewx.plans.weather_table import catch_up_weather_table, read_weather, rebuild_weather_table
 from ridewx.schemas import DIM_WEATHER_SCHEMA
 from ridewx.session import new_run_folder
 from ridewx.sources.tables import merge_into_partitions, overwrite_table, read_table, replace_partitions
@@ -119,15 +120,14 @@ def trip_fact_month_replace(spark: SparkSession, tables_dir: str, out: str | Non
     return read_table(spark, path, schema).drop("pickup_month")
 
 
-def store_weather(spark: SparkSession, tables_dir: str, out: str, loaded_at=None) -> str:
-    """Replace the weather table with one row per landed document."""
-    return overwrite_table(I.weather(spark, tables_dir, loaded_at), f"{out}/{WEATHER_TABLE}")
-
-
 def weather_batch_backfill(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Rebuild the weather table in one batch from every landed poll file."""
-    out = _out(spark, out, "weather_batch_backfill")
-    return spark.read.parquet(store_weather(spark, tables_dir, out))
+    """Rebuild the weather table in one batch from every landed poll file.
+
+    Streams and catch-up runs can go on with the same table afterwards.
+    """
+    table = f"{_out(spark, out, 'weather_batch_backfill')}/{WEATHER_TABLE}"
+    rebuild_weather_table(I.docs(spark, tables_dir), table)
+    return read_weather(spark, table)
 
 
 def dim_weather_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -169,14 +169,14 @@ def dim_weather_merge(spark: SparkSession, tables_dir: str, out: str | None = No
     return read_dim(spark, path)
 
 
-def refresh_marts(spark: SparkSession, fact_path: str, weather_path: str, out: str) -> DataFrame:
+def refresh_marts(spark: SparkSession, fact_path: str, weather_table: str, out: str) -> DataFrame:
     """Rebuild the three marts from the stored fact and weather tables.
 
     ``trip_enriched`` is stored first and the two aggregates read the stored
     copy, so the fact-weather join runs once per refresh.
     """
     fact = spark.read.parquet(fact_path)
-    weather = spark.read.parquet(weather_path)
+    weather = read_weather(spark, weather_table)
     enriched_path = overwrite_table(trip_enriched(fact, weather), f"{out}/trip_enriched")
     stored = spark.read.parquet(enriched_path)
     overwrite_table(trip_summary_per_hour(stored), f"{out}/trip_summary_per_hour")
@@ -194,20 +194,23 @@ def marts_refresh(spark: SparkSession, tables_dir: str, out: str | None = None)
     """Store the fact and weather tables, then rebuild the three marts from them."""
     out = _out(spark, out, "marts_refresh")
     fact_path = store_trip_fact(spark, tables_dir, out)
-    weather_path = store_weather(spark, tables_dir, out)
-    return refresh_marts(spark, fact_path, weather_path, out)
+    weather_table = f"{out}/{WEATHER_TABLE}"
+    rebuild_weather_table(I.docs(spark, tables_dir), weather_table)
+    return refresh_marts(spark, fact_path, weather_table, out)
 
 
 def daily_trip_refresh(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Daily entry point: store the fact, then rebuild the marts from it and the weather table.
 
+    The stored weather table only takes in what landed since the last run.
     A failed fact write raises before any mart is touched; a rerun replaces
     every table.
     """
     out = _out(spark, out, "daily_trip_refresh")
     fact_path = store_trip_fact(spark, tables_dir, out)
-    weather_path = store_weather(spark, tables_dir, out)
-    refresh_marts(spark, fact_path, weather_path, out)
+    weather_table = f"{out}/{WEATHER_TABLE}"
+    catch_up_weather_table(I.docs(spark, tables_dir), weather_table)
+    refresh_marts(spark, fact_path, weather_table, out)
     return table_counts(spark, out, (FACT_TABLE, *MART_TABLES))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ridewx.plans import batch, models, reports, streams
+from ridewx.plans import batch, models, reports, streams, warehouse
 
 # Jobs that store tables take an ``out`` folder; the others return a report.
 STORING_JOBS = {
@@ -20,6 +20,7 @@ STORING_JOBS = {
     "high_value_customers": batch.high_value_customers_job,
     "marts_refresh": batch.marts_refresh,
     "daily_trip_refresh": batch.daily_trip_refresh,
+    "warehouse_publish": warehouse.warehouse_publish,
     "weather_stream_ingest": streams.weather_stream_ingest,
     "weather_stream_resume": streams.weather_stream_resume,
     "weather_hourly_catchup": streams.weather_hourly_catchup,

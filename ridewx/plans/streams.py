@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridewx.operators.quality import require_schema
 from ridewx.plans import inputs as I
 from ridewx.plans.batch import read_dim
+from ridewx.plans.weather_table import read_weather, start_shared_weather_stream
 from ridewx.session import new_run_folder, table_path
 from ridewx.sources.tables import is_directory
 from ridewx.sources.weather_docs import stream_weather_docs
@@ -31,33 +32,33 @@ def docs_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int
     return stream_weather_docs(spark, os.path.dirname(path), os.path.basename(path), max_files_per_trigger)
 
 
+def _keep_weather(spark: SparkSession, tables_dir: str, out: str, runs: int = 1, max_files: int | None = None) -> DataFrame:
+    """Run the weather stream on its checkpoint until caught up, ``runs`` times, and return its table."""
+    for _ in range(runs):
+        W.run_until_caught_up(start_shared_weather_stream(
+            docs_stream(spark, tables_dir, max_files), lambda: I.docs(spark, tables_dir), f"{out}/weather",
+            f"{out}/_checkpoints/weather", available_now=True))
+    return read_weather(spark, f"{out}/weather")
+
+
 def weather_stream_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Stream landed poll files into the weather table (checkpointed, exactly once)."""
-    out = out or new_run_folder(spark, "weather_stream_ingest")
-    W.run_until_caught_up(W.start_weather_stream(docs_stream(spark, tables_dir), f"{out}/weather",
-                                                 f"{out}/_checkpoints/weather", NOW))
-    return W.read_weather_table(spark, f"{out}/weather")
+    return _keep_weather(spark, tables_dir, out or new_run_folder(spark, "weather_stream_ingest"))
 
 
 def weather_stream_resume(spark: SparkSession, tables_dir: str, out: str | None = None,
                           restarts: int = 2) -> DataFrame:
     """Stop and restart the weather stream on one checkpoint; rows are neither lost nor doubled."""
-    out = out or new_run_folder(spark, "weather_stream_resume")
-    for _ in range(restarts):
-        query = W.start_weather_stream(docs_stream(spark, tables_dir, max_files_per_trigger=1),
-                                       f"{out}/weather", f"{out}/_checkpoints/weather", NOW)
-        W.run_until_caught_up(query)
-    return W.read_weather_table(spark, f"{out}/weather")
+    return _keep_weather(spark, tables_dir, out or new_run_folder(spark, "weather_stream_resume"), restarts, max_files=1)
 
 
 def weather_hourly_catchup(spark: SparkSession, tables_dir: str, out: str | None = None,
                            runs: int = 2) -> DataFrame:
-    """Scheduled runs: each processes every file landed since the previous run, then stops."""
-    out = out or new_run_folder(spark, "weather_hourly_catchup")
-    for _ in range(runs):
-        W.run_until_caught_up(W.start_weather_stream(docs_stream(spark, tables_dir), f"{out}/weather",
-                                                     f"{out}/_checkpoints/weather", NOW))
-    return W.read_weather_table(spark, f"{out}/weather")
+    """Scheduled runs: each processes every file landed since the previous run, then stops.
+
+    A rebuild of the same table between runs is taken into account.
+    """
+    return _keep_weather(spark, tables_dir, out or new_run_folder(spark, "weather_hourly_catchup"), runs)
 
 
 def weather_stream_validated(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
