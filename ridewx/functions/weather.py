@@ -28,6 +28,10 @@ WEATHER_CATEGORY_DEFAULT = "Orageux"
 _MIN_EPOCH = -62135596800
 _MAX_EPOCH = 253402300799
 
+# The fields of a poll document that jobs read, each with the JSON type that the document gives it.
+POLL_FIELDS = ("main struct<temp: variant, humidity: variant>, wind struct<speed: variant>, "
+               "weather array<struct<main: variant>>, dt variant")
+
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -39,11 +43,10 @@ def parse_first_document(body) -> Column:
     """VARIANT of the first JSON document in ``body``; null if it is incomplete.
 
     Later documents in the same text are ignored, which is how a multi-line
-    JSON file reader treats a file holding more than one document. A document
-    that repeats a key counts as incomplete, unless the session sets
-    ``spark.sql.variant.allowDuplicateKeys``; then the last value holds.
+    JSON file reader treats a file holding more than one document. Of a key
+    that a document repeats, the last value holds; such a document keeps only the fields of ``POLL_FIELDS``.
     """
-    return F.try_parse_json(_col(body))
+    return F.coalesce(F.try_parse_json(_col(body)), F.to_variant_object(F.from_json(_col(body), POLL_FIELDS)))
 
 
 def json_type(doc, path: str) -> Column:

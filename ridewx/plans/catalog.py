@@ -43,11 +43,13 @@ REPORT_NAMES = [
     "tip_rate_by_borough", "payment_mix", "weekday_demand", "zone_hour_demand", "tips_by_hour_of_day",
     "duration_quantiles_approx", "tip_quantiles_by_weather_approx", "zone_pair_flows",
     "tips_by_borough_and_weather", "airport_demand_by_weather", "trips_before_period_by_month",
+    "taxis_in_use_by_hour", "zone_taxi_balance", "zone_pair_flows_by_day", "mart_reconciliation",
 ]
 REPORT_JOBS = {name: getattr(reports, name) for name in REPORT_NAMES}
 MODEL_JOBS = {
     "weather_demand_effects": models.weather_demand_effects,
     "tip_percentage_model": models.tip_percentage_model,
     "hourly_demand_forecast": models.hourly_demand_forecast,
+    "zone_demand_forecast": models.zone_demand_forecast,
 }
 ALL_JOBS = {**STORING_JOBS, **REPORT_JOBS, **MODEL_JOBS}

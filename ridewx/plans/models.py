@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ridewx.operators import models as M
+from ridewx.operators import zone_forecast
 from ridewx.plans import inputs as I
 
 
@@ -25,5 +26,10 @@ def tip_percentage_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast trips per local hour; the last two weeks of the period are held out."""
     holdout = I.PERIOD_END - dt.timedelta(days=14)
-    return M.hourly_demand_forecast(I.fact(spark, tables_dir), I.dim(spark, tables_dir),
+    return M.hourly_demand_forecast(I.fact_once(spark, tables_dir), I.dim(spark, tables_dir),
                                     I.PERIOD_START, I.PERIOD_END, holdout)
+
+
+def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast the last full week of the period per pickup zone and hour from all trips before it."""
+    return zone_forecast.zone_demand_forecast(I.trips(spark, tables_dir), I.PERIOD_START, I.PERIOD_END - dt.timedelta(days=7))

@@ -476,6 +476,62 @@ TRIPS_BEFORE_PERIOD_BY_MONTH_SQL = """
 select cast(date_trunc('month', tpep_pickup_datetime) as date) as pickup_month, count(*) as trips
 from trips where tpep_pickup_datetime < timestamp '2025-11-01 00:00:00' group by 1"""
 
+TAXIS_IN_USE_BY_HOUR_SQL = """
+with hours as (
+  select unnest(generate_series(timestamp '2025-11-01', timestamp '2026-01-31 23:00', interval 1 hour)) as h
+),
+rides as (
+  select tpep_pickup_datetime as a, tpep_dropoff_datetime as b from trips where tpep_dropoff_datetime > tpep_pickup_datetime
+),
+changes as (
+  select h as t, 0 as n from hours union all select greatest(a, timestamp '2025-11-01'), 1 from rides where b > timestamp '2025-11-01'
+  union all select b, -1 from rides where b > timestamp '2025-11-01'
+),
+running as (select t, sum(sum(n)) over (order by t) as n from changes group by t),
+peaks as (select date_trunc('hour', t) as h, max(n) as peak from running group by 1),
+shares as (
+  select h, sum(epoch(least(b, h + interval 1 hour) - greatest(a, h))) / 3600e0 as taxis
+  from hours join rides on a < h + interval 1 hour and b > h group by h
+)
+select h as hour_start, cast(peak as bigint) as peak_trips, coalesce(taxis, 0e0) as avg_trips
+from hours join peaks using (h) left join shares using (h)
+"""
+
+ZONE_TAXI_BALANCE_SQL = """
+with moves as (
+  select pulocationid as z, date_trunc('hour', tpep_pickup_datetime) as h, 1 as d, 0 as a from trips
+  union all select dolocationid, date_trunc('hour', tpep_dropoff_datetime), 0, 1 from trips
+)
+select z as zone_id, cast(h as timestamp) as hour_start, cast(sum(d) as bigint) as departures, cast(sum(a) as bigint) as arrivals,
+       cast(sum(sum(a) - sum(d)) over (partition by z order by h) as bigint) as balance
+from moves group by z, h
+"""
+
+ZONE_PAIR_FLOWS_BY_DAY_SQL = """
+with daily as (
+  select cast(tpep_pickup_datetime as date) as pickup_date, pulocationid, dolocationid, count(*) as trips from trips group by all
+)
+select d.*, coalesce(b.trips, 0) as trips_day_before
+from daily d left join daily b on b.pulocationid = d.pulocationid and b.dolocationid = d.dolocationid and b.pickup_date = d.pickup_date - 1
+"""
+
+MART_RECONCILIATION_SQL = "with " + FACT_CTE + "," + WEATHER_CTE + """,
+enriched as (
+  select f.* from fact f left join (
+    select date_trunc('hour', timezone('America/New_York', timestamp)) as h from weather where timestamp is not null) w
+  on w.h = date_trunc('hour', f.tpep_pickup_datetime)
+),
+counted as (
+  select cast(tpep_pickup_datetime as date) as d, 1 as stage, total_amount from trips
+  union all select cast(tpep_pickup_datetime as date), 2, total_amount from fact
+  union all select cast(tpep_pickup_datetime as date), 3, total_amount from enriched
+)
+select d as pickup_date, count(*) filter (stage = 1) as raw_rows, count(*) filter (stage = 2) as fact_rows,
+       count(*) filter (stage = 3) as enriched_rows, sum(total_amount) filter (stage = 1) as raw_revenue,
+       sum(total_amount) filter (stage = 2) as fact_revenue, sum(total_amount) filter (stage = 3) as enriched_revenue
+from counted group by d
+"""
+
 # Query name to its reference statement.
 REFERENCE_SQL = {
     "trip_fact_build": TRIP_FACT_SQL,
@@ -532,4 +588,8 @@ REFERENCE_SQL = {
     "tips_by_borough_and_weather": TIPS_BY_BOROUGH_AND_WEATHER_SQL,
     "airport_demand_by_weather": AIRPORT_DEMAND_BY_WEATHER_SQL,
     "trips_before_period_by_month": TRIPS_BEFORE_PERIOD_BY_MONTH_SQL,
+    "taxis_in_use_by_hour": TAXIS_IN_USE_BY_HOUR_SQL,
+    "zone_taxi_balance": ZONE_TAXI_BALANCE_SQL,
+    "zone_pair_flows_by_day": ZONE_PAIR_FLOWS_BY_DAY_SQL,
+    "mart_reconciliation": MART_RECONCILIATION_SQL,
 }

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridewx.operators import analyses as A
 from ridewx.operators import quality as Q
+from ridewx.operators import reconciliation, traffic
 from ridewx.operators.marts import high_value_customers as _high_value
 from ridewx.operators.marts import trip_summary_per_hour as _summary
 from ridewx.operators.weather import (
@@ -240,3 +241,24 @@ def trip_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["tpep_pickup_datetime", "tpep_dropoff_datetime", "duration_minutes",
             "distance_band", "payment_label"]
     return Q.preview(I.fact(spark, tables_dir), 10, cols)
+
+
+# Movements of taxis.
+def taxis_in_use_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many taxis are occupied at once: peak and average per hour of the loaded period."""
+    return traffic.taxis_in_use_by_hour(I.trips(spark, tables_dir), I.PERIOD_START, I.PERIOD_END)
+
+
+def zone_taxi_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where taxis pile up or run short: arrivals, departures and running balance per zone and hour."""
+    return traffic.zone_taxi_balance(I.trips(spark, tables_dir))
+
+
+def zone_pair_flows_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the flows between zones change: trips per zone pair and date, and on the day before."""
+    return traffic.zone_pair_flows_by_day(I.trips(spark, tables_dir))
+
+
+def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and revenue per pickup date in the raw trips, the fact and the enriched mart."""
+    return reconciliation.mart_reconciliation(I.trips(spark, tables_dir), I.zones(spark, tables_dir), I.weather(spark, tables_dir))

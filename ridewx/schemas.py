@@ -44,6 +44,9 @@ TRIP_FEATURES = [
     "pickup_hour_of_day", "pickup_weekday", "payment_label",
 ]
 FACT_COLUMNS = TRIP_COLUMNS + ZONE_ATTRIBUTES + TRIP_FEATURES
+_FEATURE_TYPES = [T.StringType(), T.DoubleType(), T.DoubleType(), T.IntegerType(), T.StringType(), T.StringType()]
+FACT_SCHEMA = T.StructType([*TRIP_SCHEMA.fields, *[T.StructField(c, T.StringType()) for c in ZONE_ATTRIBUTES],
+                            *[T.StructField(c, t) for c, t in zip(TRIP_FEATURES, _FEATURE_TYPES)]])
 
 # One landed weather poll file: its name, when it landed and its text.
 LANDED_DOC_SCHEMA = T.StructType([
@@ -81,3 +84,4 @@ DIM_WEATHER_COLUMNS = [f.name for f in DIM_WEATHER_SCHEMA.fields]
 # Weather columns a trip mart row carries.
 MART_WEATHER_COLUMNS = ["temperature", "humidity", "wind_speed", "condition", "weather_category"]
 ENRICHED_COLUMNS = FACT_COLUMNS + MART_WEATHER_COLUMNS
+ENRICHED_SCHEMA = T.StructType([*FACT_SCHEMA.fields, *[f for f in WEATHER_SCHEMA.fields if f.name in MART_WEATHER_COLUMNS]])

@@ -104,3 +104,10 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     except Exception:
         import os
         return os.path.isdir(path)
+
+
+def matching_files(spark: SparkSession, pattern: str) -> list:
+    """Hadoop's status of each file or folder that matches a pattern, by path."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(found or [], key=lambda status: status.getPath().toString())

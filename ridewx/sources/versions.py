@@ -12,12 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ridewx.sources.tables import matching_files
+
 
 def _found(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths that match a pattern in the session's Hadoop file system, in order."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or [])
+    return [status.getPath().toString() for status in matching_files(spark, pattern)]
 
 
 def latest_version(spark: SparkSession, table: str) -> str | None:

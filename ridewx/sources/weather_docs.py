@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewx.schemas import LANDED_DOC_SCHEMA
+from ridewx.sources.tables import matching_files
 
 
 def _raw_files_to_docs(df: DataFrame) -> DataFrame:
@@ -23,9 +24,17 @@ def _raw_files_to_docs(df: DataFrame) -> DataFrame:
 
 
 def read_landed_json_files(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:
-    """Batch read of a folder of poll files, one row per file with its whole text."""
-    df = spark.read.option("pathGlobFilter", glob).text(folder, wholetext=True)
-    return _raw_files_to_docs(df)
+    """Batch read of a folder of poll files, one row per file with its whole text.
+
+    Spark's file sources pass over empty files, so these come from the folder's listing.
+    """
+    docs = _raw_files_to_docs(spark.read.option("pathGlobFilter", glob).text(folder, wholetext=True))
+    empty = [(f.getPath().getName(), f.getModificationTime()) for f in matching_files(spark, f"{folder.rstrip('/')}/{glob}")
+             if f.isFile() and f.getLen() == 0]
+    if not empty:
+        return docs
+    rows = spark.createDataFrame(empty, "file_name string, millis long")
+    return docs.unionByName(rows.select("file_name", F.timestamp_millis("millis").alias("landed_at"), F.lit("").alias("body")))
 
 
 def stream_landed_json_files(spark: SparkSession, folder: str, glob: str = "*.json",

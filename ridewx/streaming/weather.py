@@ -28,7 +28,7 @@ from ridewx.operators.weather import (
     local_hour_start,
     weather_observations,
 )
-from ridewx.schemas import ENRICHED_COLUMNS, WEATHER_COLUMNS, WEATHER_SCHEMA
+from ridewx.schemas import ENRICHED_COLUMNS, ENRICHED_SCHEMA, FACT_SCHEMA, WEATHER_COLUMNS, WEATHER_SCHEMA
 from ridewx.session import LOCAL_TIME_ZONE
 from ridewx.sources.tables import (
     merge_into_partitions,
@@ -291,7 +291,7 @@ def start_marts_stream(docs_stream: DataFrame, fact_by_day: str, dim_table: str,
             build_mart(spark, fact_by_day, dim_table, mart_table)
             return
         days = batch_dim.select(F.to_date("hour_start").alias("pickup_date")).distinct()
-        fact = spark.read.parquet(fact_by_day).join(days, "pickup_date", "left_semi")
+        fact = _by_day(spark, fact_by_day, FACT_SCHEMA).join(days, "pickup_date", "left_semi")
         dim = read_dim(spark, dim_table).join(
             days.select(F.col("pickup_date").alias("_d")),
             F.to_date("hour_start") == F.col("_d"), "left_semi")
@@ -302,6 +302,11 @@ def start_marts_stream(docs_stream: DataFrame, fact_by_day: str, dim_table: str,
     return start_dim_stream(docs_stream, dim_table, checkpoint, trigger, tz, on_update=refresh)
 
 
+def _by_day(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """A table partitioned by pickup date; without any trips it has no files to take a schema from."""
+    return read_table(spark, table, T.StructType([*schema.fields, T.StructField("pickup_date", T.DateType())]))
+
+
 def _is_complete(spark: SparkSession, table: str) -> bool:
     """Whether a write of the table has ended; one cut off leaves a folder without this marker."""
     return table_exists(spark, f"{table.rstrip('/')}/_SUCCESS")
@@ -316,7 +321,7 @@ def store_fact_by_day(fact: DataFrame, fact_by_day: str) -> None:
 def build_mart(spark: SparkSession, fact_by_day: str, dim_table: str, mart_table: str) -> None:
     """Write the whole mart from the stored fact and the current dimension (empty if none yet)."""
     from ridewx.plans.batch import read_dim
-    fact = spark.read.parquet(fact_by_day)
+    fact = _by_day(spark, fact_by_day, FACT_SCHEMA)
     rows = trip_enriched_one_weather(fact.drop("pickup_date"), read_dim(spark, dim_table)).withColumn(
         "pickup_date", F.to_date("tpep_pickup_datetime"))
     overwrite_table(rows, mart_table, ["pickup_date"])
@@ -330,4 +335,4 @@ def ensure_mart(spark: SparkSession, fact_by_day: str, dim_table: str, mart_tabl
 
 def read_mart(spark: SparkSession, mart_table: str) -> DataFrame:
     """The live one-weather-per-trip mart, in mart columns."""
-    return spark.read.parquet(mart_table).select(*ENRICHED_COLUMNS)
+    return _by_day(spark, mart_table, ENRICHED_SCHEMA).select(*ENRICHED_COLUMNS)

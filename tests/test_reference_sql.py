@@ -64,6 +64,10 @@ JOBS = {
     "tips_by_borough_and_weather": reports.tips_by_borough_and_weather,
     "airport_demand_by_weather": reports.airport_demand_by_weather,
     "trips_before_period_by_month": reports.trips_before_period_by_month,
+    "taxis_in_use_by_hour": reports.taxis_in_use_by_hour,
+    "zone_taxi_balance": reports.zone_taxi_balance,
+    "zone_pair_flows_by_day": reports.zone_pair_flows_by_day,
+    "mart_reconciliation": reports.mart_reconciliation,
 }
 
 

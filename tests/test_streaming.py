@@ -191,3 +191,16 @@ def test_a_future_observation_keeps_later_files(spark, out_dir):
         docs = spark.readStream.schema("file_name string, landed_at timestamp, body string").parquet(folder)
         start_dedup_stream(docs, f"{out_dir}/table", f"{out_dir}/checkpoint", trigger="available_now").awaitTermination()
     assert read_dedup_table(spark, f"{out_dir}/table").count() == 5
+
+
+def test_the_live_mart_of_no_trips_is_empty(spark, docs, out_dir):
+    from ridewx.plans import inputs as I
+    from ridewx.plans.streams import weather_stream_to_marts
+    from ridewx.schemas import ENRICHED_SCHEMA, FACT_SCHEMA
+    tables = f"{out_dir}/tables"
+    docs.coalesce(1).write.parquet(f"{tables}/weather_docs.parquet")
+    I.trips(spark, data_dir("sf0.001")).limit(0).write.parquet(f"{tables}/trips.parquet")
+    I.zones_raw(spark, data_dir("sf0.001")).write.parquet(f"{tables}/zones.parquet")
+    assert [(f.name, f.dataType) for f in I.fact(spark, tables).schema] == [(f.name, f.dataType) for f in FACT_SCHEMA]
+    mart = weather_stream_to_marts(spark, tables, out=f"{out_dir}/out")
+    assert mart.columns == ENRICHED_SCHEMA.fieldNames() and mart.count() == 0

@@ -116,3 +116,13 @@ def test_only_a_whole_document_is_valid(spark):
     bodies = [f" {good}\n", good + "]", good + "] junk", good + "}", good + "} junk", good + ",", good + " junk", f"[{good}]", "", None]
     found = {r.file_name for r in weather_doc_quarantine(docs_df(spark, bodies)).where("reason = 'not_json'").collect()}
     assert found == {f"weather_{i:04d}.json" for i in range(1, len(bodies))}
+
+
+def test_a_repeated_key_keeps_the_last_value(spark):
+    """Made-up bodies: complete documents with repeated keys, and a truncated one."""
+    good = '{"main": {"temp": 1, "temp": 2.5, "humidity": 40}, "wind": {"speed": 3}, "weather": [{"main": "Rain"}], "dt": 5, "dt": 7}'
+    bodies = [good, good + ' {"dt": 9}', good[:-1], '{"dt": 5, "dt": "7", "main": 1}']
+    docs = spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies)], "file_name string, body string")
+    rows = weather_observations(docs, keep_source=["file_name"]).orderBy("file_name").collect()
+    found = [(r.temperature, r.humidity, r.wind_speed, r.condition, r.timestamp and r.timestamp.timestamp()) for r in rows]
+    assert found == [(2.5, 40, 3.0, "Rain", 7.0)] * 2 + [(None,) * 5] * 2
