@@ -22,7 +22,7 @@ from ridewx.plans import inputs as I
 from ridewx.plans.weather_table import catch_up_weather_table, read_weather, rebuild_weather_table
 from ridewx.schemas import DIM_WEATHER_SCHEMA
 from ridewx.session import new_run_folder
-from ridewx.sources.tables import merge_into_partitions, overwrite_table, read_table, replace_partitions
+from ridewx.sources.tables import overwrite_table, read_table, replace_partitions
 
 FACT_TABLE = "fact_taxi_trips"
 WEATHER_TABLE = "weather"
@@ -136,24 +136,17 @@ def dim_weather_job(spark: SparkSession, tables_dir: str, out: str | None = None
     return spark.read.parquet(overwrite_table(I.dim(spark, tables_dir), f"{out}/dim_weather"))
 
 
-def _dim_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("hour_month", F.date_format("hour_start", "yyyy-MM"))
-
-
-_DIM_STORED_SCHEMA = T.StructType([*DIM_WEATHER_SCHEMA.fields, T.StructField("hour_month", T.StringType())])
-
-
 def upsert_dim_weather(spark: SparkSession, path: str, batch_dim: DataFrame) -> str:
-    """Merge dimension rows into the stored dimension, rewriting only touched months."""
-    def merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        return _dim_month(merge_dim_weather(stored, updates))
-    return merge_into_partitions(spark, path, _dim_month(batch_dim), "hour_month", merge,
-                                 _DIM_STORED_SCHEMA)
+    """Merge dimension rows into the stored dimension.
+
+    A dimension holds one row an hour, so it is rewritten whole; a merge that breaks off loses nothing.
+    """
+    return overwrite_table(merge_dim_weather(read_dim(spark, path), batch_dim), path)
 
 
 def read_dim(spark: SparkSession, path: str) -> DataFrame:
-    """The stored dimension without its month partition column (empty if not stored yet)."""
-    return read_table(spark, path, _DIM_STORED_SCHEMA).drop("hour_month")
+    """The stored dimension (empty if not stored yet)."""
+    return read_table(spark, path, DIM_WEATHER_SCHEMA)
 
 
 def dim_weather_merge(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -186,7 +179,7 @@ def refresh_marts(spark: SparkSession, fact_path: str, weather_table: str, out:
 
 def table_counts(spark: SparkSession, out: str, names) -> DataFrame:
     """``table_name, row_count`` of stored tables (counts come from Parquet footers)."""
-    counts = [(name, spark.read.parquet(f"{out}/{name}").count()) for name in names]
+    counts = [(name, read_table(spark, f"{out}/{name}").count()) for name in names]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -1,6 +1,7 @@
 """Path-based Parquet tables in the shared store.
 
-Tables are folders of Parquet files. Full replacement uses ``overwrite``;
+Full replacement writes a new version of the table (``sources.versions``), so a job
+that breaks off leaves the old rows readable. Partitioned tables are plain folders;
 partial replacement uses dynamic partition overwrite, so only the partitions
 present in the new rows are rewritten and every other partition is left
 untouched.
@@ -12,14 +13,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridewx.sources.versions import latest_version, write_version
+
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Replace the whole table at ``path`` with ``df``; errors propagate to the caller."""
-    df = _balanced(df, partition_by)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Replace the whole table at ``path`` with ``df``; errors propagate to the caller.
+
+    Returns the folder to read: the new version, or ``path`` itself if the table is partitioned.
+    """
+    if not partition_by:
+        return write_version(df, path)
+    _balanced(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return path
 
 
@@ -52,7 +56,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a stored table; with ``schema`` a missing table reads as empty."""
+    """Read a stored table, its latest version if it has any; with ``schema`` a missing table reads as empty."""
+    path = latest_version(spark, path) or path
     if schema is not None and not table_exists(spark, path):
         return spark.createDataFrame([], schema)
     reader = spark.read
@@ -105,9 +110,3 @@ def is_directory(spark: SparkSession, path: str) -> bool:
         import os
         return os.path.isdir(path)
 
-
-def matching_files(spark: SparkSession, pattern: str) -> list:
-    """Hadoop's status of each file or folder that matches a pattern, by path."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(found or [], key=lambda status: status.getPath().toString())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewx.schemas import LANDED_DOC_SCHEMA
-from ridewx.sources.tables import matching_files
+from ridewx.sources.versions import matching_files
 
 
 def _raw_files_to_docs(df: DataFrame) -> DataFrame:

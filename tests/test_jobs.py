@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridewx.plans import batch
 from ridewx.plans import inputs as I
+from ridewx.sources.tables import read_table
 from tests.conftest import data_dir
 
 
@@ -22,7 +24,7 @@ def test_daily_refresh_rerun_replaces(spark, out_dir):
     assert first == second
     # A zone key listed twice in the lookup gives its trips two fact rows.
     assert first["fact_taxi_trips"] == I.fact(spark, tables).count() >= I.trips(spark, tables).count()
-    summary = spark.read.parquet(f"{out_dir}/trip_summary_per_hour")
+    summary = read_table(spark, f"{out_dir}/trip_summary_per_hour")
     assert summary.agg(F.sum("total_trips")).first()[0] == first["trip_enriched"]
 
 
@@ -53,6 +55,17 @@ def test_dim_merge_twice_changes_nothing(spark, out_dir):
     assert _multiset(again) == before == _multiset(I.dim(spark, tables))
 
 
+def test_a_broken_merge_or_replacement_keeps_the_stored_rows(spark, out_dir):
+    """The error is made up for the test."""
+    tables = data_dir("odd")
+    stored = _multiset(batch.dim_weather_job(spark, tables, out=out_dir))
+    broken = I.dim(spark, tables).withColumn("condition", F.when(F.rand(1) >= 0, F.raise_error(F.lit("made-up crash")).cast("string")))
+    for job in (batch.upsert_dim_weather, lambda _, path, rows: batch.overwrite_table(rows, path)):
+        with pytest.raises(Exception, match="made-up crash"):
+            job(spark, f"{out_dir}/dim_weather", broken)
+        assert _multiset(batch.read_dim(spark, f"{out_dir}/dim_weather")) == stored
+
+
 def test_day_partitions_are_pruned(spark, out_dir):
     tables = data_dir("sf0.001")
     batch.trip_fact_by_day_write(spark, tables, out=out_dir)
@@ -75,6 +88,6 @@ def test_command_line_lists_and_runs(spark, capsys):
 def test_weather_quarantine_job_loads_only_valid_documents(spark, out_dir):
     tables = data_dir("odd")
     quarantined = batch.weather_doc_quarantine_job(spark, tables, out=out_dir)
-    loaded = spark.read.parquet(f"{out_dir}/weather")
+    loaded = read_table(spark, f"{out_dir}/weather")
     assert quarantined.count() + loaded.count() == I.docs(spark, tables).count()
     assert loaded.where("timestamp is null or temperature is null").count() == 0
