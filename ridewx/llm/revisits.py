@@ -6,8 +6,8 @@ update are taken from the revisit, all others from the full response.
 
 Records are sorted by URL and time over all partitions, so the captures of one
 popular URL are spread over many tasks; only the last full response of each
-partition is carried on. A record without a URL or a time is never matched. Records of equal time are ordered
-by id, and a full response counts as earlier only if its time is not later. Repeated ids are kept as they are.
+partition is carried on. A record without a URL or a time is never matched. Of records with equal time, full
+responses come first, then the smaller id. Repeated ids are kept as they are.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     state = F.struct("record_id", "at", "digest", "headers")
     rows = captures.select("record_id", "url", "at", "status", "digest", "headers").withColumn("page", canonical_url(F.col("url")))
     partitions = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = stored(rows.repartitionByRange(partitions, "page", "at", "record_id")
+    placed = stored(rows.repartitionByRange(partitions, "page", "at", "status", "record_id")
                     .withColumn("part", F.spark_partition_id()), "captures")
     full = (F.col("status") == 200) & F.col("page").isNotNull() & F.col("at").isNotNull()
     # Within a partition: the last full response so far.

@@ -151,6 +151,21 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert found[2].headers == {"etag": "e1", "date": "2", "content-type": "text/html"}
 
 
+def test_revisits_at_the_time_of_their_response_are_resolved(spark):
+    """However the records fall into partitions."""
+    rows = [(i, "a.org", 304, "d", None) for i in range(400)] + [(1000, "a.org", 200, "d", None)]
+    table = spark.createDataFrame(rows, "record_id long, url string, status int, digest string, headers map<string,string>")
+    table = table.withColumn("at", F.timestamp_seconds(F.lit(10))).repartition(4)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (1, 5):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found = revisits.resolve_revisits(table).groupBy("outcome", "original_id").count().collect()
+            assert [tuple(r) for r in found] == [("resolved", 1000, 400)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_classifiers_separate_held_out_texts(spark):
     rng = random.Random(5)
     syllables = ["ta", "ri", "no", "ke", "lu", "mo", "sa"]
