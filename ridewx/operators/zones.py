@@ -32,6 +32,12 @@ def one_zone_per_key(zones_typed: DataFrame) -> DataFrame:
             .select("locationid", "_zone.*"))
 
 
+def borough_per_key(zones_typed: DataFrame) -> DataFrame:
+    """The borough of each key without surrounding blanks, the smallest if a key lists several."""
+    return (zones_typed.where(F.col("locationid").isNotNull())
+            .groupBy("locationid").agg(F.min(F.trim("borough")).alias("borough")))
+
+
 def zone_keys(zones_typed: DataFrame) -> DataFrame:
     """Distinct non-null zone keys, for existence checks that must not fan out."""
     return zones_typed.select("locationid").where(F.col("locationid").isNotNull()).distinct()

@@ -23,6 +23,7 @@ from ridewx.plans.weather_table import catch_up_weather_table, read_weather, reb
 from ridewx.schemas import DIM_WEATHER_SCHEMA
 from ridewx.session import new_run_folder
 from ridewx.sources.tables import overwrite_table, read_table, replace_partitions
+from ridewx.sources.trips import read_trip_files
 
 FACT_TABLE = "fact_taxi_trips"
 WEATHER_TABLE = "weather"
@@ -45,6 +46,11 @@ def trip_fact_build(spark: SparkSession, tables_dir: str, out: str | None = None
     return spark.read.parquet(store_trip_fact(spark, tables_dir, out))
 
 
+def load_trip_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Store a folder of monthly trip files as one table with one schema, replaced on each run."""
+    return read_table(spark, overwrite_table(read_trip_files(spark, folder), table))
+
+
 def zone_lookup_load(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Type the zone lookup (integer key) and store it for the trip batch."""
     out = _out(spark, out, "zone_lookup_load")

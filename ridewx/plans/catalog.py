@@ -44,6 +44,7 @@ REPORT_NAMES = [
     "duration_quantiles_approx", "tip_quantiles_by_weather_approx", "zone_pair_flows",
     "tips_by_borough_and_weather", "airport_demand_by_weather", "trips_before_period_by_month",
     "taxis_in_use_by_hour", "zone_taxi_balance", "zone_pair_flows_by_day", "mart_reconciliation",
+    "zone_demand_by_borough_hour", "tip_by_payment_and_weather", "dashboard_cube", "monthly_drift_check",
 ]
 REPORT_JOBS = {name: getattr(reports, name) for name in REPORT_NAMES}
 MODEL_JOBS = {

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridewx.operators.fact import build_trip_fact
 from ridewx.operators.marts import trip_enriched, trip_enriched_one_weather
 from ridewx.operators.weather import dim_weather, weather_observations
-from ridewx.operators.zones import normalize_zone_key, one_zone_per_key
+from ridewx.operators.zones import borough_per_key, normalize_zone_key, one_zone_per_key
 from ridewx.session import table_path
 from ridewx.sources.tables import table_exists
 from ridewx.sources.trips import read_trips
@@ -78,3 +78,9 @@ def one_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_weather_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trip once, with its pickup hour's dimension weather."""
     return trip_enriched_one_weather(fact_once(spark, tables_dir), dim(spark, tables_dir))
+
+
+def one_weather_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trip once, with its pickup borough and its pickup hour's dimension weather."""
+    fact = build_trip_fact(trips(spark, tables_dir), borough_per_key(zones(spark, tables_dir)))
+    return trip_enriched_one_weather(fact, dim(spark, tables_dir))

@@ -532,6 +532,61 @@ select d as pickup_date, count(*) filter (stage = 1) as raw_rows, count(*) filte
 from counted group by d
 """
 
+# Trips once each, with the smallest trimmed borough of their zone.
+_ONE_BOROUGH = """(select locationid, min(trim(borough)) as borough, null as zone, null as service_zone
+  from zones_typed where locationid is not null group by 1)"""
+BY_BOROUGH_CTE = ONE_WEATHER_CTE.replace(_ALL_ZONES, _ONE_BOROUGH)
+
+ZONE_DEMAND_BY_BOROUGH_HOUR_SQL = "with " + BY_BOROUGH_CTE + """
+select borough, cast(date_trunc('hour', tpep_pickup_datetime) as timestamp) as pickup_hour,
+       any_value(weather_category) as weather_category, count(*) as trips
+from one_weather group by 1, 2"""
+
+TIP_BY_PAYMENT_AND_WEATHER_SQL = "with " + BY_BOROUGH_CTE + """
+select weather_category, distance_band, count(*) as card_trips, avg(tip_percentage) as avg_tip_percentage
+from one_weather where payment_type = 1 group by 1, 2"""
+
+DASHBOARD_CUBE_SQL = "with " + BY_BOROUGH_CTE + """,
+monthly as (select *, cast(date_trunc('month', tpep_pickup_datetime) as date) as pickup_month from one_weather)
+select concat_ws(',', case when grouping(pickup_month) = 0 then 'pickup_month' end, case when grouping(borough) = 0 then 'borough' end,
+         case when grouping(weather_category) = 0 then 'weather_category' end,
+         case when grouping(payment_label) = 0 then 'payment_label' end) as grouped_by,
+       pickup_month, borough, weather_category, payment_label, count(*) as trips, sum(total_amount) as revenue,
+       avg(tip_percentage) as avg_tip_percentage, median(duration_minutes) as median_minutes
+from monthly group by cube (pickup_month, borough, weather_category, payment_label)"""
+
+
+_CODES = ["vendorid", "ratecodeid", "store_and_fwd_flag", "pulocationid", "dolocationid", "payment_type"]
+_NUMBERS = [c for c in _TRIP_COLS.split(", ") if c not in _CODES and not c.endswith("datetime")]
+MONTHLY_DRIFT_CHECK_SQL = """
+with monthly as (select *, month(tpep_pickup_datetime) as m from trips
+  where tpep_pickup_datetime >= timestamp '2025-11-01' and tpep_pickup_datetime < timestamp '2026-02-01'),
+cells as (""" + " union all ".join(
+    [f"select m, '{c}' as c, cast({c} as varchar) as code, null::double as x from monthly" for c in _CODES]
+    + [f"select m, '{c}', null, cast({c} as double) from monthly" for c in _NUMBERS]) + """),
+names as (select unnest(""" + str(_CODES + _NUMBERS) + """) as c),
+months as (select * from (values (date '2025-12-01', 12, 11), (date '2026-01-01', 1, 12)) as v(month, now, before)),
+nulls as (select c, m, count(*) filter (code is null and x is null) / count(*) as share from cells group by 1, 2),
+code_shares as (select c, m, code, count(*) / sum(count(*)) over (partition by c, m) as share from cells where code is not null group by 1, 2, 3),
+code_drift as (
+  select c, month, case when bool_or(is_now) and bool_or(is_before) then sum(abs(change)) / 2 end as drift from (
+    select c, month, code, sum(case when m = now then share else -share end) as change, bool_or(m = now) as is_now, bool_or(m = before) as is_before
+    from code_shares join months on m in (now, before) group by 1, 2, 3) group by 1, 2),
+values_seen as (select distinct c, x from cells where x is not null),
+up_to as (
+  select v.c, v.x, month, coalesce(sum(n) filter (m = now) over w, 0) / sum(n) filter (m = now) over everything as a,
+         coalesce(sum(n) filter (m = before) over w, 0) / sum(n) filter (m = before) over everything as b
+  from values_seen v cross join months
+  left join (select c, m, x, count(*) as n from cells where x is not null group by 1, 2, 3) k on k.c = v.c and k.x = v.x and m in (now, before)
+  window w as (partition by v.c, month order by v.x), everything as (partition by v.c, month)),
+number_drift as (
+  select c, month, max(abs(a - b)) as drift from up_to group by 1, 2)
+select months.month, names.c as column_name, n.share as null_share, p.share as null_share_before, coalesce(cd.drift, nd.drift) as drift
+from names cross join months left join nulls n on n.c = names.c and n.m = now left join nulls p on p.c = names.c and p.m = before
+left join code_drift cd on cd.c = names.c and cd.month = months.month left join number_drift nd on nd.c = names.c and nd.month = months.month
+"""
+
+
 # Query name to its reference statement.
 REFERENCE_SQL = {
     "trip_fact_build": TRIP_FACT_SQL,
@@ -592,4 +647,8 @@ REFERENCE_SQL = {
     "zone_taxi_balance": ZONE_TAXI_BALANCE_SQL,
     "zone_pair_flows_by_day": ZONE_PAIR_FLOWS_BY_DAY_SQL,
     "mart_reconciliation": MART_RECONCILIATION_SQL,
+    "zone_demand_by_borough_hour": ZONE_DEMAND_BY_BOROUGH_HOUR_SQL,
+    "tip_by_payment_and_weather": TIP_BY_PAYMENT_AND_WEATHER_SQL,
+    "dashboard_cube": DASHBOARD_CUBE_SQL,
+    "monthly_drift_check": MONTHLY_DRIFT_CHECK_SQL,
 }

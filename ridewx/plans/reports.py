@@ -7,12 +7,18 @@ aggregation on each task before it shuffles.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from ridewx.functions.trip import trip_feature_columns
 from ridewx.operators import analyses as A
 from ridewx.operators import quality as Q
-from ridewx.operators import reconciliation, traffic
+from ridewx.operators import dashboard, reconciliation, traffic
+from ridewx.operators.drift import monthly_drift
 from ridewx.operators.marts import high_value_customers as _high_value
+from ridewx.operators.marts import trip_enriched_one_weather as _one_weather
 from ridewx.operators.marts import trip_summary_per_hour as _summary
 from ridewx.operators.weather import (
     weather_doc_quarantine as _doc_quarantine,
@@ -21,7 +27,7 @@ from ridewx.operators.weather import (
 )
 from ridewx.operators.zones import zone_lookup_conflicts as _zone_conflicts
 from ridewx.plans import inputs as I
-from ridewx.schemas import WEATHER_COLUMNS
+from ridewx.schemas import TRIP_CODES, TRIP_SCHEMA, WEATHER_COLUMNS
 
 
 # Analyses over the trip fact.
@@ -236,6 +242,13 @@ def trip_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  I.PERIOD_START, I.PERIOD_END)
 
 
+def monthly_drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a monthly delivery changed silently: each column's values against the month before."""
+    months = [dt.date(2025, 11, 1), dt.date(2025, 12, 1), dt.date(2026, 1, 1)]
+    columns = [f.name for f in TRIP_SCHEMA.fields if not isinstance(f.dataType, T.TimestampNTZType)]
+    return monthly_drift(I.trips(spark, tables_dir), "tpep_pickup_datetime", months, columns, TRIP_CODES)
+
+
 def trip_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first ten fact rows of a few derived columns, in a repeatable order."""
     cols = ["tpep_pickup_datetime", "tpep_dropoff_datetime", "duration_minutes",
@@ -262,3 +275,20 @@ def zone_pair_flows_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and revenue per pickup date in the raw trips, the fact and the enriched mart."""
     return reconciliation.mart_reconciliation(I.trips(spark, tables_dir), I.zones(spark, tables_dir), I.weather(spark, tables_dir))
+
+
+# Dashboards in which each trip counts once.
+def zone_demand_by_borough_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staffing by area: trips per pickup borough and local hour with the hour's weather."""
+    return dashboard.demand_by_borough_and_hour(I.one_weather_by_borough(spark, tables_dir))
+
+
+def tip_by_payment_and_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tipping dashboard: mean card tip percentage per weather category and distance band."""
+    trips = I.trips(spark, tables_dir).withColumns(trip_feature_columns())
+    return dashboard.card_tips_by_weather_and_distance(_one_weather(trips, I.dim(spark, tables_dir)))
+
+
+def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, revenue, tips and typical duration for all combinations of month, borough, weather and payment."""
+    return dashboard.dashboard_cube(I.one_weather_by_borough(spark, tables_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from ridewx.plans.batch import FACT_TABLE, MART_TABLES, WEATHER_TABLE
 from ridewx.plans.weather_table import rebuild_weather_table, stored_observations
 from ridewx.schemas import WEATHER_SCHEMA
 from ridewx.session import new_run_folder
+from ridewx.sources.versions import latest_version
 from ridewx.sources.warehouse import Warehouse
 
 TABLES = (FACT_TABLE, WEATHER_TABLE, *MART_TABLES)
@@ -43,6 +45,40 @@ def add_delivery(warehouse: Warehouse, delivery: str, trips: DataFrame, zones: D
     rebuild_marts(warehouse)
 
 
+def audit(tables: Warehouse) -> dict[str, int]:
+    """Failures of each test of the fact and the marts; all are 0 in tables fit to publish."""
+    missing = tables.table(FACT_TABLE).agg(F.count_if(F.col("tpep_pickup_datetime").isNull())).first()[0]
+    keys = tables.table("trip_summary_per_hour").groupBy("pickup_hour", "weather_category").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("total_trips").alias("trips"))
+    repeated, summed = keys.agg(F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)), F.coalesce(F.sum("trips"), F.lit(0))).first()
+    customers = tables.table("high_value_customers")
+    incomplete = customers.where(" OR ".join(f"{c} IS NULL" for c in customers.columns)).count()
+    return {"fact_pickup_missing": missing, "summary_key_repeated": repeated,
+            "summary_trips_differ": abs(summed - tables.table("trip_enriched").count()), "customers_value_missing": incomplete}
+
+
+def publish_if_sound(live: Warehouse, trips: DataFrame, zones: DataFrame, docs: DataFrame) -> tuple[dict[str, int], bool]:
+    """Build the fact and the marts out of sight, test them, and publish all four or none.
+
+    Returns the failures of each test and whether the tables were published. The names of ``live``
+    then point to the new tables; after a failed test they keep the last good ones. The candidates are
+    stored in a folder and a database of their own.
+    """
+    run = uuid.uuid4().hex[:12]
+    candidate = Warehouse(live.spark, live.path(f"_candidate-{run}"), f"{live.database}_candidate_{run}")
+    candidate.replace(FACT_TABLE, build_trip_fact(trips, zones))
+    candidate.show(WEATHER_TABLE, rebuild_weather_table(docs, candidate.path(WEATHER_TABLE)), WEATHER_SCHEMA)
+    rebuild_marts(candidate)
+    failures = audit(candidate)
+    sound = not any(failures.values())
+    if sound:
+        for name in (FACT_TABLE, *MART_TABLES):
+            live.show(name, latest_version(live.spark, candidate.path(name)), candidate.table(name).schema)
+    # The candidates' names go; their files stay, as tables with a location of their own.
+    live.spark.sql(f"DROP DATABASE {candidate.database} CASCADE")
+    return failures, sound
+
+
 def data_dictionary(tables: dict[str, DataFrame]) -> DataFrame:
     """One row for each column of the tables: its place, type, rows and missing values."""
     def described(name: str, table: DataFrame) -> DataFrame:

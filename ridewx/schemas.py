@@ -28,6 +28,8 @@ TRIP_SCHEMA = T.StructType([
     T.StructField("cbd_congestion_fee", T.DoubleType()),
 ])
 TRIP_COLUMNS = [f.name for f in TRIP_SCHEMA.fields]
+# Trip columns whose values are codes, not amounts.
+TRIP_CODES = ("vendorid", "ratecodeid", "store_and_fwd_flag", "pulocationid", "dolocationid", "payment_type")
 
 # The zone lookup file: every field is text as written in the CSV.
 ZONE_CSV_SCHEMA = T.StructType([

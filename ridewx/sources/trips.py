@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ridewx.schemas import TRIP_SCHEMA
+from ridewx.sources.versions import matching_files
 
 
 def read_trips(spark: SparkSession, uri: str) -> DataFrame:
@@ -15,3 +23,26 @@ def read_trips(spark: SparkSession, uri: str) -> DataFrame:
     df = spark.read.parquet(uri)
     renamed = {c: c.lower() for c in df.columns if c != c.lower()}
     return df.withColumnsRenamed(renamed) if renamed else df
+
+
+def read_trip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of Parquet trip files whose columns changed over time into one schema.
+
+    Columns are matched whatever their case and cast to today's types; one that a file lacks is null in its
+    rows. ``source_file`` names the file of each row. Files with equal columns are read together.
+    """
+    alike: dict[str, list[str]] = {}
+    for file in matching_files(spark, f"{folder.rstrip('/')}/*.parquet"):
+        path = file.getPath().toString()
+        alike.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+
+    def as_today(schema: str, paths: list[str]) -> DataFrame:
+        rows = spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(*paths)
+        names = {c.lower(): c for c in rows.columns}
+        return rows.select(F.col("_metadata.file_name").alias("source_file"), *[
+            (F.col(names[f.name]).try_cast(f.dataType) if f.name in names else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in TRIP_SCHEMA.fields])
+
+    files = [as_today(schema, paths) for schema, paths in alike.items()]
+    none = spark.createDataFrame([], T.StructType([T.StructField("source_file", T.StringType()), *TRIP_SCHEMA.fields]))
+    return reduce(DataFrame.unionByName, files) if files else none

@@ -68,6 +68,10 @@ JOBS = {
     "zone_taxi_balance": reports.zone_taxi_balance,
     "zone_pair_flows_by_day": reports.zone_pair_flows_by_day,
     "mart_reconciliation": reports.mart_reconciliation,
+    "zone_demand_by_borough_hour": reports.zone_demand_by_borough_hour,
+    "tip_by_payment_and_weather": reports.tip_by_payment_and_weather,
+    "dashboard_cube": reports.dashboard_cube,
+    "monthly_drift_check": reports.monthly_drift_check,
 }
 
 
