@@ -18,7 +18,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewx.llm.links import whole_groups
@@ -27,11 +27,28 @@ SEGMENTS, SEGMENT_BITS = 4, 16
 BLOCK_CODES, BLOCK_QUERIES = 16_384, 512
 
 
-def sign_code(vector: str) -> Column:
-    """64 bits that say which of the first 64 components are positive; null for a null or shorter vector."""
-    bits = F.expr(f"aggregate(transform(slice({vector}, 1, 64), (x, i) -> shiftleft(cast(coalesce(x > 0, false) AS BIGINT), i)), "
-                  "0L, (code, bit) -> code | bit)")
-    return F.when(F.size(vector) >= 64, bits)
+def sign_codes(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
+    """id and a 64-bit code for each vector: the signs of its products with 64 random directions.
+
+    The directions are the same for all vectors of a length, so close vectors have close codes. Null and
+    non-finite components count as 0; null and empty vectors have a null code.
+    """
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("vector")
+            lengths = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            codes = np.zeros(len(lengths), np.int64)
+            for length in np.unique(lengths[lengths > 0]):
+                at = np.flatnonzero(lengths == length)
+                rows = lists.take(pa.array(at)).flatten().fill_null(0).to_numpy(zero_copy_only=False).reshape(-1, length)
+                directions = np.random.default_rng(length).normal(size=(length, SEGMENTS * SEGMENT_BITS))
+                signs = np.where(np.isfinite(rows), rows, 0) @ directions > 0
+                codes[at] = np.packbits(signs, axis=1).view(np.int64)[:, 0]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(codes, mask=lengths == 0)], ["id", "code"])
+
+    kind = vectors.schema[vec_id].dataType.simpleString()
+    return (vectors.select(F.col(vec_id).alias("id"), F.col(embedding).cast("array<double>").alias("vector"))
+            .mapInArrow(code, f"id {kind}, code long"))
 
 
 @lru_cache(maxsize=None)

@@ -9,6 +9,7 @@ from ridewx.llm import byte_bpe, hamming_search, personal_data, quality, token_f
 from ridewx.llm.extendible_shards import assign_shards
 from ridewx.llm.shingle_join import similar_texts
 from ridewx.llm.source_mix import mix_sources
+from ridewx.llm.storage import stored
 from ridewx.llm.vector_near_dups import near_duplicates
 from ridewx.session import new_run_folder, table_path
 
@@ -24,7 +25,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def nearest_sign_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest sign codes of every fiftieth embedding, by exact Hamming distance."""
-    codes = _table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), hamming_search.sign_code("embedding").alias("code"))
+    codes = stored(hamming_search.sign_codes(_table(spark, tables_dir, "embeddings")), "codes")
     return hamming_search.nearest_codes(codes, codes.filter(F.col("id") % QUERY_EVERY == 0), k=10)
 
 

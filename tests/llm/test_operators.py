@@ -50,6 +50,23 @@ def test_nearest_codes_equal_brute_force(spark):
     assert hamming_search.nearest_codes(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_sign_codes_follow_all_components(spark):
+    rng = np.random.default_rng(6)
+    base = rng.normal(size=300)
+    late = base.copy()
+    late[150:] = rng.normal(size=150)  # differs only after the first half
+    rows = [(1, base), (2, 3 * base), (3, base + 0.01 * rng.normal(size=300)), (4, late), (5, base[:5]), (6, -base)]
+    odd = [(7, None), (8, []), (9, [None, float("nan"), 1.0])]
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in rows] + odd, "vec_id long, embedding array<double>")
+    codes = {r.id: r.code for r in hamming_search.sign_codes(table).collect()}
+
+    def distance(a, b):
+        return ((codes[a] ^ codes[b]) & (2**64 - 1)).bit_count()
+
+    assert distance(1, 2) == 0 and distance(1, 3) <= 3 and 10 < distance(1, 4) < 35 and distance(1, 6) == 64
+    assert codes[7] is codes[8] is None and codes[5] is not None and codes[9] is not None
+
+
 def test_mix_reaches_targets_and_repeats_nothing_too_often(spark):
     docs = documents(spark, [None, ""] + ["word " * (1 + i % 40) for i in range(600)])
     rows = source_mix.mix_sources(docs).collect()
