@@ -2,8 +2,9 @@
 
 Normalised vectors are projected on random Gaussian directions, and the
 projections are cut into steps of a fixed width. Vectors that share all steps
-of a table share a bucket. Several tables make it very unlikely that a
-close pair never meets. Every link is checked by its exact cosine in double precision.
+of a table share a bucket. The number of projections grows with the number of vectors, so that few unlike vectors
+meet, and the number of tables with it, so that a close pair hardly ever misses. Every link is
+checked by its exact cosine in double precision.
 
 Vectors are compared only when their labels are equal and not null. Null, empty
 and zero vectors, and those with null or non-finite components, have no links. Rows
@@ -14,6 +15,7 @@ time it occurs and is returned as often.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,12 +26,27 @@ from pyspark.sql import functions as F
 from ridewx.llm.links import candidate_links, connected, exact_links
 from ridewx.llm.storage import stored
 
-TABLES = 8
-DIRECTIONS = 4
 STEP = 2.0
+# Unlike vectors that a vector may meet in a table, about.
+CHANCE_MATES = 50
+# Close pairs that no table brings together, at most.
+MISSED = 0.002
 SEED = 20
 
 
+def _same_step(distance: float, step: float) -> float:
+    """Chance that a Gaussian projection puts two points of this distance into the same step."""
+    ratio = step / distance
+    return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-ratio**2 / 2))
+
+
+def tables_and_directions(vectors: int, min_cosine: float, step: float = STEP) -> tuple[int, int]:
+    """Hash tables, and projections for each, that suit so many vectors."""
+    close, unlike = (_same_step(math.sqrt(2 - 2 * cosine), step) for cosine in (min_cosine, 0.0))
+    directions = max(2, math.ceil(math.log(max(vectors, 1) / CHANCE_MATES) / -math.log(unlike)))
+    return math.ceil(math.log(MISSED) / math.log1p(-close**directions)), directions
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     vectors = vectors.astype(np.float64)
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
@@ -57,8 +74,7 @@ def _bucketed(tables: int, directions: int, step: float, seed: int):
 
 
 def near_duplicates(vectors: DataFrame, min_cosine: float = 0.93, vec_id: str = "vec_id",
-                    embedding: str = "embedding", label: str = "label", tables: int = TABLES,
-                    directions: int = DIRECTIONS, step: float = STEP, seed: int = SEED) -> DataFrame:
+                    embedding: str = "embedding", label: str = "label", step: float = STEP, seed: int = SEED) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id and kept (whether it is its group's smallest id)."""
     value = F.col(embedding).cast("array<double>")
     usable = (F.col(label).isNotNull() & (F.size(value) > 0) & F.exists(value, lambda x: x != 0)
@@ -80,6 +96,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.93, vec_id: str =
     label_type = rows.schema["label"].dataType.simpleString()
     distinct = stored(distinct.mapInArrow(packed, f"key string, id long, copies long, label {label_type}, content binary"),
                       "distinct_vectors")
+    tables, directions = tables_and_directions(distinct.count(), min_cosine, step)
     hashed = distinct.mapInArrow(_bucketed(tables, directions, step, seed),
                                  f"id long, label {label_type}, length long, steps array<long>, signature binary")
     members = stored(hashed.select("id", "signature", "label", "length", F.posexplode("steps").alias("table", "cell"))
