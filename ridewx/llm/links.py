@@ -1,10 +1,11 @@
 """Links between similar items: candidates from buckets, exact links, connected groups.
 
 Items carry a *signature* (bytes of a fixed-length numpy row). Buckets come from
-a locality-sensitive scheme. A large bucket is first compared with one leader:
-whatever is very close to it leaves the bucket, and what could still be linked to
-something that left is joined to the leader, so a group of copies of any size
-costs one comparison a row. Small buckets are compared in full inside tasks.
+a locality-sensitive scheme. A large bucket is first compared with one leader. If
+enough of it is very close to the leader, these items leave the bucket, and what
+could still be linked to something that left is joined to the leader, so a group of
+copies of any size costs one comparison a row. Other large buckets are only split
+further. Small buckets are compared in full inside tasks.
 The candidate groups found this way are then checked exactly, in blocks.
 """
 
@@ -101,13 +102,15 @@ def in_blocks(rows: DataFrame, group: str, size: str, block_items: int) -> DataF
 
 def candidate_links(members: DataFrame, dtype: str, similarity: Compare, pairwise: Compare,
                     link_at: float, leave_at: float, join_at: float,
-                    split: Callable[[DataFrame, int], DataFrame] | None = None) -> DataFrame:
+                    split: Callable[[DataFrame, int], DataFrame] | None = None, dense_at: float = 0.0) -> DataFrame:
     """Links (a, b) that connect every two items of a bucket with similarity ``link_at`` or more.
 
     ``members`` has bucket, id and signature. Items at least ``leave_at`` similar to
     the leader leave a large bucket; items at least ``join_at`` similar are linked to
     it. ``join_at`` must be low enough that an item similar to one that left
     still reaches the leader. ``split`` may deal what is left into new buckets.
+    A leader acts only if at least the share ``dense_at`` of its bucket would leave, so
+    loose links to it never tie together items that are merely somewhat alike.
     """
     found = []
     for level in range(LEADER_ROUNDS + 1):
@@ -131,9 +134,15 @@ def candidate_links(members: DataFrame, dtype: str, similarity: Compare, pairwis
             members.join(large.select("bucket", F.col("leader.id").alias("leader"),
                                       F.col("leader.signature").alias("leader_signature")), "bucket")
             .mapInArrow(_with_leaders(dtype, pairwise), "bucket long, id long, leader long, near double"), "leaders")
-        found.append(compared.filter((F.col("near") >= join_at) & (F.col("id") != F.col("leader")))
+        leaves = (F.col("near") >= leave_at) | (F.col("id") == F.col("leader"))
+        if dense_at:
+            dense = compared.groupBy("bucket").agg((F.avg(leaves.cast("double")) >= dense_at).alias("dense"))
+            compared = compared.join(dense, "bucket")
+        else:
+            compared = compared.withColumn("dense", F.lit(True))
+        found.append(compared.filter(F.col("dense") & (F.col("near") >= join_at) & (F.col("id") != F.col("leader")))
                      .select(F.col("id").alias("a"), F.col("leader").alias("b")))
-        left = compared.filter((F.col("near") < leave_at) & (F.col("id") != F.col("leader"))).select("bucket", "id")
+        left = compared.filter(~(F.col("dense") & leaves)).select("bucket", "id")
         members = stored(members.join(left, ["bucket", "id"]), "members")
         if split is not None:
             members = stored(split(members, level), "members")

@@ -3,9 +3,10 @@
 Each text gets a minhash sketch: as many sampled tokens as it has places. A run
 chooses places at random and splits the texts by their tokens there; buckets that
 stay large are split again on further places chosen by the bucket's path, small
-ones are compared in full. Runs are repeated until a pair at the wanted similarity is
-missed with a probability below ``1 - recall``. All pairs within the groups found are then
-checked on their whole shingle sets.
+ones are compared in full by their sketches. Runs are repeated until a pair at the wanted
+similarity is missed with a probability below ``1 - recall``. All pairs within the groups found
+are then checked on their whole shingle sets. Texts that share a template but are not similar
+enough part at the sketches and form no group.
 
 Texts with equal words (ignoring case and white space) are copies, compared once.
 Texts without words have no links. A text shorter than a shingle is one shingle.
@@ -27,12 +28,15 @@ from ridewx.llm.links import candidate_links, connected, exact_links
 from ridewx.llm.shingles import mixed, shingle_hashes, word_hashes
 from ridewx.llm.storage import stored
 
-PLACES = 128
+# A multiple of eight below 256.
+PLACES = 224
 SEED = 8
+# A large bucket is a group of near copies if at least this share is close to a member chosen at random.
+DENSE_SHARE = 0.25
 
 
 def sketch(shingles: np.ndarray, places: int = PLACES) -> np.ndarray:
-    """16 bits of the smallest hash of the shingles at each place."""
+    """The smallest 32-bit hash of the shingles at each place."""
     random = np.random.default_rng(SEED).integers(0, 2**32, (2, places), np.uint32)
     least = np.full(places, 2**32 - 1, np.uint32)
     values = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -41,24 +45,34 @@ def sketch(shingles: np.ndarray, places: int = PLACES) -> np.ndarray:
         part ^= part >> np.uint32(15)
         part *= np.uint32(0x2C1B3C6D)
         np.minimum(least, part.min(axis=1), out=least)
-    return (mixed(least.astype(np.uint64)) & np.uint64(0xFFFF)).astype(np.uint16)
+    return (mixed(least.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
+
+
+def _equal_share(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Share of equal places in each row. Eight places are added up at a time, in the bytes of a word."""
+    words = (a == b).view(np.uint64).sum(axis=1)
+    return (words * np.uint64(0x0101010101010101) >> np.uint64(56)) / PLACES
 
 
 def agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Share of equal places between all rows of a and all rows of b."""
-    return np.array([(row == b).mean(axis=1) for row in a])
+    return np.array([_equal_share(row, b) for row in a])
 
 
-def _sketched(width: int):
+def _sketched(width: int, runs: int):
+    """Whole tokens at the places where the runs start, and a byte of the token at every place."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, signatures = [], []
+            keys, signatures, starts = [], [], []
             for text in batch.column("text").to_pylist():
                 words = word_hashes(text or "")
+                tokens = sketch(shingle_hashes(words, width)) if len(words) else None
                 keys.append(hashlib.blake2b(words.tobytes(), digest_size=16).digest() if len(words) else None)
-                signatures.append(sketch(shingle_hashes(words, width)).tobytes() if len(words) else None)
+                signatures.append(tokens.astype(np.uint8).tobytes() if len(words) else None)
+                starts.append(tokens[:runs].astype(np.int64) if len(words) else None)
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "key": pa.array(keys, pa.binary()),
-                                              "signature": pa.array(signatures, pa.binary())})
+                                              "signature": pa.array(signatures, pa.binary()),
+                                              "starts": pa.array(starts, pa.list_(pa.int64()))})
     return run
 
 
@@ -100,14 +114,18 @@ def _linked(similarity: float):
 
 
 def _path_splitter(similarity: float):
-    """Deal the members of a bucket into new ones, on places chosen by the bucket's path."""
-    share = int(round(10_000 / (similarity * PLACES)))
+    """Deal the members of a bucket into new ones, on places chosen by the bucket's path.
 
+    A pair at the wanted similarity is expected to share one new bucket for each old one, and two
+    after the first split, so that few pairs part on all of their paths.
+    """
     def split(members: DataFrame, level: int) -> DataFrame:
-        chosen = F.filter(F.sequence(F.lit(0), F.lit(PLACES - 1)),
-                          lambda i: F.pmod(F.xxhash64("bucket", i, F.lit(level)), F.lit(10_000)) < share)
-        return (members.withColumn("place", F.explode(chosen))
-                .withColumn("bucket", F.xxhash64("bucket", "place", F.substring("signature", 2 * F.col("place") + 1, F.lit(2))))
+        wanted = (2 if level == 0 else 1) / similarity
+        more = (F.pmod(F.xxhash64("bucket", F.lit(level)), F.lit(10_000)) < round(10_000 * (wanted % 1))).cast("int")
+        chosen = F.transform(F.sequence(F.lit(1), F.lit(int(wanted)) + more),
+                             lambda i: F.pmod(F.xxhash64("bucket", i, F.lit(level)), F.lit(PLACES)).cast("int"))
+        return (members.withColumn("place", F.explode(F.array_distinct(chosen)))
+                .withColumn("bucket", F.xxhash64("bucket", "place", F.substring("signature", F.col("place") + 1, F.lit(1))))
                 .drop("place"))
     return split
 
@@ -116,21 +134,21 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, width: int = 5, reca
                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per text: doc_id, class_id (smallest id connected by links) and n_links."""
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    rows = stored(docs.mapInArrow(_sketched(width), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
-                                                    "key binary, signature binary"), "sketches")
+    # A pair at the wanted similarity shares the token of a run's first place with that probability.
+    runs = math.ceil(math.log(1 - recall) / math.log(1 - similarity) * 1.5 / similarity)
+    rows = stored(docs.mapInArrow(_sketched(width, runs), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
+                                                          "key binary, signature binary, starts array<long>"), "sketches")
     distinct = stored(rows.filter("key IS NOT NULL").groupBy("key").agg(
-        F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("signature").alias("signature")), "distinct_texts")
-    # A run looks at 1 / similarity places on average, as the later splits do.
-    places = math.ceil(math.log(1 - recall) / math.log(1 - similarity) * 1.5 / similarity)
-    chosen = np.random.default_rng(SEED).permutation(PLACES)[:places]
-    members = distinct.select("id", "signature", F.explode(F.array(*[F.lit(int(p)) for p in chosen])).alias("place")) \
-        .select(F.xxhash64("place", F.substring("signature", 2 * F.col("place") + 1, F.lit(2))).alias("bucket"), "id", "signature")
+        F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("signature").alias("signature"),
+        F.first("starts").alias("starts")), "distinct_texts")
+    members = distinct.select("id", "signature", F.posexplode("starts").alias("run", "token")) \
+        .select(F.xxhash64("run", "token").alias("bucket"), "id", "signature")
     # Sketches estimate the similarity; the margin is over three standard deviations.
     margin = 3.2 * math.sqrt(similarity * (1 - similarity) / PLACES)
     groups = connected(candidate_links(
-        members, "uint16", agreement, lambda a, b: (a == b).mean(axis=1),
+        members, "uint8", agreement, _equal_share,
         similarity - margin, 1 - 1.5 * (1 - similarity), 1 - 2.5 * (1 - similarity) - margin,
-        _path_splitter(similarity)))
+        _path_splitter(similarity), DENSE_SHARE))
     groups = groups.join(groups.groupBy("component").agg(F.count("*").alias("size")), "component") \
         .join(distinct.select("id", "copies"), "id")
     sets = docs.withColumnRenamed("doc_id", "id").join(groups, "id").select("id", "component", "size", "copies", "text") \
