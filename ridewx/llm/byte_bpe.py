@@ -5,7 +5,9 @@ a visible character, where the split pattern always starts a new match, so equal
 pieces are encoded once per block of rows. Pieces outside the vocabulary become
 token-position rows, and a recursive DuckDB query contracts the leftmost
 lowest-rank pair of each piece until none is left. An ordered aggregation
-decodes. Workers remember what they have encoded and decoded.
+decodes. Workers remember what they have encoded and decoded. The query keeps all of
+its steps, so long pieces, as in texts without spaces, are contracted in arrays instead,
+in memory proportional to their length.
 
 Null and empty texts have no tokens and decode to zero bytes. Output columns
 replace input columns of the same name; all other columns pass through. Rows
@@ -30,8 +32,11 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 
 # Rows are handled in blocks of about this many text bytes or tokens.
 BLOCK_BYTES = 6 << 20
-# Pieces contracted by one recursive query.
-PIECES_PER_QUERY = 8_000
+# Pieces with more bytes than this are contracted in arrays.
+LONG_PIECE = 96
+# The steps that a recursive query keeps grow with the sum of the squared lengths of its pieces.
+SQUARES_PER_QUERY = 6_000_000
+NO_PAIR = np.iinfo(np.int32).max
 # A worker's memory of results starts afresh beyond this many entries.
 REMEMBERED = 300_000
 
@@ -134,8 +139,9 @@ class _Codec:
         self.decoded = _Memory(self._decode_runs)
         self.db = duckdb.connect()
         self.db.execute("SET threads = 1").fetchall()
-        self._table("merge_rows", pair=np.array([p for p, _ in pairs], np.int64),
-                    merged=np.array([m for _, m in pairs], np.int32))
+        pairs.sort()
+        self.pairs, self.merged = np.array([p for p, _ in pairs], np.int64), np.array([m for _, m in pairs], np.int32)
+        self._table("merge_rows", pair=self.pairs, merged=self.merged)
         self.db.execute("CREATE TABLE merges AS SELECT * FROM merge_rows").fetchall()
         self._table("vocabulary_rows", token=np.array(list(self.ranks.values()), np.int32),
                     hex=[t.hex() for t in self.ranks])
@@ -145,15 +151,66 @@ class _Codec:
         self.db.register(name, pa.table(columns))
 
     def _contract(self, pieces: pa.Array) -> pa.Array:
+        lengths = pc.binary_length(pieces).to_numpy().astype(np.int64)
+        # One query or array round takes neighbouring places of this order: short pieces first.
+        order = np.argsort(lengths, kind="stable")
+        short = int((lengths <= LONG_PIECE).sum())
+        query = np.cumsum(lengths[order[:short]] ** 2) // SQUARES_PER_QUERY
+        cuts = [0, *(np.flatnonzero(np.diff(query)) + 1), short]
         lists = [_lists(pa.array([], pa.int32()), np.zeros(0, np.int32))]
-        for at in range(0, len(pieces), PIECES_PER_QUERY):
-            part = pieces[at:at + PIECES_PER_QUERY].to_pylist()
+        for start, end in zip(cuts, cuts[1:]):
+            if start == end:
+                continue
+            part = pieces.take(pa.array(order[start:end])).to_pylist()
             rows = self._positions(np.array([len(p) for p in part]))
             self._table("piece_bytes", piece=rows[0], pos=rows[1],
                         token=self.single[np.frombuffer(b"".join(part), np.uint8)])
             lists += self.db.sql(CONTRACT_PAIRS).to_arrow_table()["tokens"].cast(lists[0].type).chunks
             self.db.unregister("piece_bytes")
-        return pa.concat_arrays(lists)
+        if short < len(pieces):
+            lists.append(self._contract_long(pieces.take(pa.array(order[short:])).to_pylist()))
+        return pa.concat_arrays(lists).take(pa.array(np.argsort(order)))
+
+    def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each pair merges into, which is also its rank, or NO_PAIR."""
+        pair = left.astype(np.int64) << 20 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.merged[at], NO_PAIR)
+
+    def _contract_long(self, pieces: list[bytes]) -> pa.Array:
+        """Contract all places of the lowest rank at once, from left to right, in all pieces together.
+
+        Tokens are a linked list over the places of their first bytes. If a merge would open a pair of
+        still lower rank, which comes next, only the first place is contracted.
+        """
+        lengths = np.array([len(p) for p in pieces])
+        n = int(lengths.sum())
+        token = np.append(self.single[np.frombuffer(b"".join(pieces), np.uint8)], np.int32(0))
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        alive, last = np.ones(n, bool), np.zeros(n + 1, bool)
+        last[np.cumsum(lengths) - 1] = last[n] = True
+        rank = np.where(last[:n], NO_PAIR, self._merged(token[:-1], token[1:])).astype(np.int32)
+        while (lowest := rank.min()) != NO_PAIR:
+            at = np.flatnonzero(rank == lowest)
+            # Of places that overlap in a row, every other one is taken, from the first.
+            index = np.arange(len(at))
+            first = np.maximum.accumulate(np.where(np.append(True, after[at[:-1]] != at[1:]), index, 0))
+            at = at[(index - first) % 2 == 0]
+            if len(at) > 1:
+                merged = np.full(len(at), lowest)
+                beyond = token[np.minimum(after[after[at]], n)]
+                opened = (self._merged(merged, beyond), self._merged(token[before[at]], merged), self._merged(merged[:1], merged[:1]))
+                if min(o.min() for o in opened) < lowest:
+                    at = at[:1]
+            gone = after[at]
+            token[at], last[at], after[at] = lowest, last[gone], after[gone]
+            before[after[at]] = at
+            alive[gone], rank[gone] = False, NO_PAIR
+            rank[at] = np.where(last[at], NO_PAIR, self._merged(token[at], token[after[at]]))
+            left = before[at]
+            inside = (left >= 0) & ~last[left]
+            rank[left[inside]] = self._merged(token[left[inside]], token[at[inside]])
+        return _lists(pa.array(token[:n][alive]), np.add.reduceat(alive, np.cumsum(lengths) - lengths, dtype=np.int64))
 
     @staticmethod
     def _positions(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridewx.llm import byte_bpe, hamming_search, personal_data, quality, revisits, source_mix, toxicity
+from ridewx.llm import byte_bpe, hamming_search, personal_data, quality, revisits, shingle_join, source_mix, toxicity
 from ridewx.llm.extendible_shards import assign_shards
 from ridewx.llm.shingle_join import similar_texts
 from ridewx.llm.vector_near_dups import near_duplicates
@@ -35,6 +35,17 @@ def test_tokens_equal_the_public_library_and_decode_back(spark):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_long_words_equal_the_public_library():
+    tiktoken = pytest.importorskip("tiktoken")
+    rng = random.Random(7)
+    codec = byte_bpe._codec(byte_bpe.read_ranks())
+    coder = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+    texts = ["".join(rng.choices("etaoinshrdlucmfwyp", k=200_000)), "x" * 100_001, "abc" * 5_000, "哈" * 3_001,
+             "".join(rng.choices("的一是不了人我在有他这中大来上国", k=20_000)), "".join(rng.choices("acgt", k=50_000))]
+    texts += ["".join(rng.choices("abehinst", k=rng.randint(90, 300))) for _ in range(300)]
+    assert codec.encode(byte_bpe.pa.array(texts)).to_pylist() == coder.encode_ordinary_batch(texts)
+
+
 def test_nearest_codes_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     codes = rng.integers(-2**63, 2**63, 400)
@@ -142,6 +153,22 @@ def test_similar_texts_equal_brute_force(spark):
     assert similar_texts(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_texts_of_one_template_are_not_checked_in_full(spark, monkeypatch):
+    """Texts that share half of their shingles form no group, and near copies among them are still found."""
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(140)]
+    texts = [template + [f"b{rng.randrange(10**6)}" for _ in range(56)] for _ in range(1_500)]
+    for i in range(40):
+        texts.append(texts[i * 30][:-3] + ["other", "last", "words"])
+    checked = []
+    exact = shingle_join.exact_links
+    monkeypatch.setattr(shingle_join, "exact_links", lambda items, *more: checked.append(items.count()) or exact(items, *more))
+    found = {r.doc_id: r for r in similar_texts(documents(spark, [" ".join(t) for t in texts])).collect()}
+    assert checked[0] <= 84
+    assert {i for i, r in found.items() if r.n_links} == {*range(0, 1_200, 30), *range(1_500, 1_540)}
+    assert all(found[1_500 + i].class_id == 30 * i for i in range(40))
+
+
 def test_base_spans_equal_plain_patterns_and_proposals_are_learnt(spark):
     base = ["mail a.b@c.de.fr or 1.2.3.4 and 300.1.1.1", "é +1 (523) 555-1055, card 4111 1111 1111 1111!", None, "", "4111111111111112",
             "x@y.z_q@r.st 1.2.3.4.5.6.7.8"]
