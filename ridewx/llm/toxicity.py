@@ -28,8 +28,10 @@ MAX_OF_LABEL = 3_000
 MIN_SURPRISE = 4.0
 # Two texts with the same rare word are often copies of one, so a word needs one more toxic text.
 MIN_TOXIC_TEXTS = 3
-# With more words than this in all distinct word sets, their risk is summed by tasks and not by the driver.
-MAX_WORDS_HERE = 16_000_000
+# Each step of the fit reads all word sets once or more.
+FIT_STEPS = 25
+# Steps whose changes the fit remembers to judge the curvature of the risk.
+REMEMBERED_STEPS = 8
 
 
 def _margins(rows: np.ndarray, words: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
@@ -44,21 +46,54 @@ def _outputs(rows: np.ndarray, words: np.ndarray, times: np.ndarray, weights: np
     return np.concatenate([[p @ times], np.bincount(words, slope[rows], len(weights) - 1), [slope.sum()]])
 
 
+def _along_curvature(slopes: np.ndarray, changes: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Slopes scaled by the inverse curvature that earlier changes of weights and slopes show (limited-memory BFGS)."""
+    step, shares = slopes.copy(), []
+    for moved, turned in reversed(changes):
+        shares.append(moved @ step / (moved @ turned))
+        step -= shares[-1] * turned
+    if changes:
+        moved, turned = changes[-1]
+        step *= moved @ turned / (turned @ turned)
+    for (moved, turned), share in zip(changes, reversed(shares)):
+        step += (share - turned @ step / (moved @ turned)) * moved
+    return step
+
+
 def fit_non_negative(toxic: Callable[[np.ndarray], np.ndarray], unlabelled: Callable[[np.ndarray], np.ndarray], prior: float,
-                     size: int, steps: int = 400, rate: float = 0.02, decay: float = 1e-4) -> np.ndarray:
-    """Weights, the bias last, that minimise the non-negative PU risk with sigmoid loss (Adam steps).
+                     size: int, steps: int = FIT_STEPS, decay: float = 1e-4) -> np.ndarray:
+    """Weights, the bias last, that minimise the non-negative PU risk with sigmoid loss.
 
     Both functions take weights and return the mean output of their texts, followed by its slopes.
     """
-    w, m, v = np.full(size + 1, 0.3), np.zeros(size + 1), np.zeros(size + 1)
-    w[-1] = -1.0
-    for step in range(1, steps + 1):
+    decays = np.append(np.full(size, decay), 0.0)
+
+    def risk(w: np.ndarray) -> tuple[float, np.ndarray]:
         # Loss of calling a text positive is 1 - output, of calling it negative is the output.
         positive = prior * toxic(w)
         negative = unlabelled(w) - positive
-        grad = (negative - positive if negative[0] >= 0 else -negative)[1:] + decay * np.append(w[:-1], 0.0)
-        m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad**2
-        w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+        total = (negative if negative[0] >= 0 else 0.0) - positive
+        return prior + total[0] + decays @ w**2 / 2, total[1:] + decays * w
+
+    w = np.append(np.full(size, 0.3), -1.0)
+    value, slopes = risk(w)
+    changes: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(steps):
+        step = _along_curvature(slopes, changes)
+        if not changes:
+            step *= 1 / max(1e-12, np.abs(step).max())
+        length = 1.0
+        while True:
+            tried = w - length * step
+            new_value, new_slopes = risk(tried)
+            if new_value <= value - 1e-4 * length * (step @ slopes) or length < 1e-3:
+                break
+            length /= 4
+        if new_value >= value - 1e-7:
+            break
+        if (tried - w) @ (new_slopes - slopes) > 1e-12:
+            changes = [*changes, (tried - w, new_slopes - slopes)][-REMEMBERED_STEPS:]
+        w, value, slopes = tried, new_value, new_slopes
     return w
 
 
@@ -97,10 +132,6 @@ def _outputs_of_all(docs: DataFrame, code: np.ndarray) -> Callable[[np.ndarray],
             yield pa.RecordBatch.from_pydict({"words": pa.array(sets.keys(), pa.binary()), "n": pa.array(sets.values(), pa.int64())})
 
     sets = stored(docs.select("text").mapInArrow(word_sets, "words binary, n long").groupBy("words").agg(F.sum("n").alias("n")), "word_sets")
-    if (sets.agg(F.sum(F.octet_length("words") / 4 + 1)).first()[0] or 0) <= MAX_WORDS_HERE:
-        here = _unpacked(sets.toArrow())
-        return lambda weights: _outputs(*here, weights)
-
     def summed(weights: np.ndarray) -> np.ndarray:
         def part(batches):
             out = sum((_outputs(*_unpacked(b), weights) for b in batches), np.zeros(len(weights) + 1))

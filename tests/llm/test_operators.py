@@ -248,14 +248,15 @@ def test_rare_toxic_words_are_learnt_from_all_documents(spark):
     assert min(scores[i] for i in range(0, 14_985, 15)) > 0.7 > 0.3 > max(scores[i] for i in range(5, 14_985, 15))
 
 
-def test_tasks_sum_the_same_outputs_as_the_driver(spark, monkeypatch):
+def test_tasks_sum_the_outputs_of_all_documents(spark):
     docs = documents(spark, ["one two", "two one", "two", None, "three"] * 20).repartition(3)
     code = np.full(1 << toxicity.FEATURE_BITS, -1, np.int32)
-    code[np.unique(toxicity.word_features(["one two"], toxicity.FEATURE_BITS)[1])] = [0, 1]
-    weights = np.array([0.5, -1.0, 0.25])
-    here = toxicity._outputs_of_all(docs, code)(weights)
-    monkeypatch.setattr(toxicity, "MAX_WORDS_HERE", 0)
-    assert np.allclose(toxicity._outputs_of_all(docs, code)(weights), here)
+    one, two = (toxicity.word_features([w], toxicity.FEATURE_BITS)[1][0] for w in ("one", "two"))
+    code[[one, two]] = 0, 1
+    outputs = 1 / (1 + np.exp(-np.array([-0.25, -0.25, -0.75, 0.25, 0.25])))
+    slopes = outputs * (1 - outputs)
+    expected = 20 * np.array([outputs.sum(), slopes[:2].sum(), slopes[:3].sum(), slopes.sum()])
+    assert np.allclose(toxicity._outputs_of_all(docs, code)(np.array([0.5, -1.0, 0.25])), expected)
 
 
 def test_the_surest_of_all_documents_are_proposed(spark):
