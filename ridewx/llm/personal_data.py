@@ -2,11 +2,13 @@
 
 Strict patterns give the base spans: e-mail addresses, IP addresses, payment cards
 and phone numbers. Looser patterns propose further spans, such as addresses written with "at" and
-"dot" or phone numbers without a country code. Three labelers vote on every
+"dot", phone numbers without a country code, addresses with bracketed dots and cards with
+unusual separators. Three labelers vote on every
 proposal: the shape of the span (regular expressions), a gazetteer of domain
 endings and number prefixes, and cue words before the span. Expectation-maximisation
-estimates how reliable each labeler is, and a naive Bayes classifier trained on the
-resulting beliefs decides which proposals to add. Base spans always stay.
+estimates how reliable each labeler is. A naive Bayes classifier trained on the resulting
+beliefs decides which proposals to add; besides the votes it sees the layout of the span and
+the word before it, so it also learns cues that no labeler knows. Base spans always stay.
 
 Null and empty texts have no spans. Positions are code points from 0, with exclusive ends. Rows are
 independent given the fitted weights; added columns replace input columns of the same name.
@@ -15,6 +17,8 @@ independent given the fitted weights; added columns replace input columns of the
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,23 +33,37 @@ BASE_PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+_AT, _DOT = r"(?: ?[(\[{]at[)\]}] ?| @ )", r"(?: ?[(\[{]dot[)\]}] ?| dot )"
 LOOSE_PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64} ?(?:\(at\)|\[at\]|@| at ) ?[A-Za-z0-9-]{1,63}"
-             r"(?: ?(?:\(dot\)|\[dot\]| dot ) ?[A-Za-z0-9-]{2,63}){1,5}",
-    "phone": r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9.-])",
+    # Either the dots are written out, or only the sign before the domain is.
+    "email": rf"(?i)(?<![A-Z0-9._%+-])[A-Z0-9._%+-]{{1,64}}(?:(?:{_AT}|@| at )[A-Z0-9-]{{1,63}}(?:(?:{_DOT}|\.)[A-Z0-9-]{{1,63}}){{0,4}}{_DOT}[A-Z]{{2,20}}"
+             rf"|{_AT}[A-Z0-9-]{{1,63}}(?:\.[A-Z0-9-]{{2,63}}){{1,5}})(?![A-Z0-9-])",
+    "ip": r"(?<![0-9.])[0-9]{1,3}(?:(?:\[\.\]|\(\.\)|\[dot\]|\.)[0-9]{1,3}){3}(?![0-9.])",
+    "card": r"(?<![0-9])[0-9]{4}([._/])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])",
+    "phone": r"(?<![0-9+./-])(?:\([0-9]{2,5}\) ?[0-9]{3,4}[ .-][0-9]{4}|[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}"
+             r"|0[0-9]{1,4}(?:[ ./-][0-9]{2,8}){1,5})(?![0-9./-]?[0-9])",
 }
 KINDS = tuple(BASE_PATTERNS)
-# Common endings of domain names, and words that announce or deny personal data.
-DOMAIN_ENDINGS = "com|net|org|edu|gov|info|io|de|fr|es|uk|eu"
+# Common endings of domain names.
+DOMAIN_ENDINGS = ("com|net|org|edu|gov|mil|int|info|biz|name|pro|io|ai|app|dev|cloud|online|site|shop|tech|xyz|me|tv|cc|eu"
+                  "|ar|at|au|be|bg|br|ca|ch|cl|cn|co|cz|de|dk|ee|es|fi|fr|gr|hk|hr|hu|id|ie|il|in|ir|is|it|jp|ke|kr|lt|lu|lv"
+                  "|ma|mx|my|ng|nl|no|nz|pe|ph|pk|pl|pt|ro|rs|ru|sa|se|sg|si|sk|th|tr|tw|ua|uk|us|uy|ve|vn|za")
+# Beginnings of card numbers by issuer, of addresses in use, and of phone numbers with an area code or trunk prefix.
+NUMBER_BEGINNINGS = {"card": "^(?:4|5[1-5]|2[2-7]|3[4-7]|6(?:011|4|5))", "ip": "^(?:[1-9]|1?[0-9]{2}|2[01][0-9]|22[0-3])[^0-9]",
+                     "phone": "^(?:[2-9][0-9]{2}[2-9]|0[1-9]|00[1-9])"}
+# Words that announce or deny personal data.
 CUES = {
     "email": r"(?i)\b(?:e-?mail|mail|contact|write|reach)\b",
     "ip": r"(?i)\b(?:ip|host|server|address)\b",
     "card": r"(?i)\b(?:card|visa|mastercard|credit|debit)\b",
     "phone": r"(?i)\b(?:phone|tel|telephone|call|mobile|fax|cell)\b",
 }
-DENIALS = r"(?i)\b(?:isbn|order|invoice|part|version|serial|item)\b"
+DENIALS = r"(?i)\b(?:isbn|order|invoice|part|version|serial|item|release|section|model|score|batch)\b"
 LABELERS = ("shape", "gazetteer", "context")
+LEARNT = ("layout", "word")
 CONTEXT_CHARS = 40
+# Words before a span and layouts of spans are hashed into so many features of each kind.
+HASHED_FEATURES = 48
 ITERATIONS = 8
 MIN_BELIEF = 0.9
 
@@ -63,7 +81,7 @@ def _luhn(digits: Column) -> Column:
 
 def _valid(kind: str, value: Column) -> Column:
     if kind == "ip":
-        return value.rlike(r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{0,2})(?:\.|$)){4}$")
+        return F.regexp_replace(value, r"[^0-9]+", ".").rlike(r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{0,2})(?:\.|$)){4}$")
     if kind == "card":
         return F.when(F.length(_digits(value)).between(14, 19), _luhn(_digits(value))).otherwise(F.lit(False))
     if kind == "phone":
@@ -97,10 +115,13 @@ def _may_match(text: Column, kind: str) -> Column:
     return text.contains("@") if kind == "email" else text.rlike(_NEEDED[kind])
 
 
+# The same for proposals.
+_HINTS = {"email": r"[(\[{](?:at|AT|dot|DOT)[)\]}]| @ | (?:dot|DOT) ", "ip": r"[0-9](?:\[\.\]|\(\.\)|\[dot\])[0-9]",
+          "card": r"[0-9]{4}[._/][0-9]{4}", "phone": r"[0-9]{2}[)./-]? ?[0-9]{2,8}[ ./-][0-9]{2}"}
+
+
 def _may_propose(text: Column, kind: str) -> Column:
-    if kind == "phone":
-        return text.rlike(r"[0-9]{3}[ .-][0-9]{4}")
-    return text.contains(" dot ") | text.contains("(dot)") | text.contains("[dot]")
+    return text.rlike(_HINTS[kind])
 
 
 def _proposals(text: Column, base: Column) -> Column:
@@ -109,15 +130,22 @@ def _proposals(text: Column, base: Column) -> Column:
         before = F.substring(text, F.greatest(F.lit(1), span["start"] - CONTEXT_CHARS + 1),
                              F.least(span["start"], F.lit(CONTEXT_CHARS)))
         value, kind = span["value"], span["kind"]
-        email = kind == "email"
-        shape = F.when(email, F.when(value.rlike(r"(?i)\((?:at|dot)\)|\[(?:at|dot)\]|@"), 1).otherwise(-1)) \
-            .when(value.rlike(r"^\(|-"), 1).otherwise(-1)
-        known = F.when(email, F.when(value.rlike(rf"(?i)[^A-Za-z0-9-](?:{DOMAIN_ENDINGS})$"), 1).otherwise(-1)) \
-            .when(_digits(value).rlike("^[2-9][0-9]{2}[2-9]"), 1).otherwise(-1)
-        cue = F.when(email, before.rlike(CUES["email"])).otherwise(before.rlike(CUES["phone"]))
-        context = F.when(cue, 1).when(before.rlike(DENIALS), -1).otherwise(0)
+
+        def of_kind(test) -> Column:
+            """The test of the span's own kind."""
+            return F.coalesce(*[F.when(kind == k, test(k)) for k in KINDS])
+
+        shapes = {"email": r"(?i)[(\[{](?:at|dot)[)\]}]|@", "ip": r"[\[(]", "card": r"^[0-9]{4}(.)[0-9]{4}\1", "phone": r"^\(|-|^0"}
+        shape = F.when(of_kind(lambda k: value.rlike(shapes[k])), 1).otherwise(-1)
+        known = F.when(of_kind(lambda k: value.rlike(rf"(?i)[^A-Z0-9-](?:{DOMAIN_ENDINGS})$") if k == "email" else
+                               (value if k == "ip" else _digits(value)).rlike(NUMBER_BEGINNINGS[k])), 1).otherwise(-1)
+        context = F.when(of_kind(lambda k: before.rlike(CUES[k])), 1).when(before.rlike(DENIALS), -1).otherwise(0)
+        layout = F.regexp_replace(F.regexp_replace(value, "[A-Za-z]+", "a"), "[0-9]", "9")
+        word = F.lower(F.regexp_extract(before, r"(\p{L}+)[^\p{L}]*$", 1))
+        hashed = [F.pmod(F.xxhash64(x), F.lit(HASHED_FEATURES)).cast("int") for x in (layout, word)]
         return F.struct(*[span[n].alias(n) for n in ("start", "order", "end", "kind", "value")],
-                        shape.alias("shape"), known.alias("gazetteer"), context.alias("context"))
+                        shape.alias("shape"), known.alias("gazetteer"), context.alias("context"),
+                        hashed[0].alias("layout"), hashed[1].alias("word"))
 
     loose = [F.when(_may_propose(text, k), _spans(text, k, p)).otherwise(_nothing()) for k, p in LOOSE_PATTERNS.items()]
     return F.transform(F.filter(F.concat(*loose), lambda s: ~F.exists(
@@ -139,10 +167,10 @@ def with_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
 def fit_weights(candidates: DataFrame) -> dict[str, float]:
     """Log-odds of the final classifier by feature, learnt without labels.
 
-    Only counts of vote patterns are gathered: at most 27 for each kind.
+    Only sums by feature are gathered, whose number is fixed.
     """
     votes = stored(candidates.select(F.explode("proposals").alias("s"))
-                   .groupBy("s.kind", *[f"s.{n}" for n in LABELERS]).agg(F.count("*").alias("n")), "votes")
+                   .groupBy("s.kind", *[f"s.{n}" for n in (*LABELERS, *LEARNT)]).agg(F.count("*").alias("n")), "votes")
     # At first, the majority of the votes is believed.
     belief = 1 / (1 + F.exp(-sum((F.col(n) for n in LABELERS), F.lit(0))))
     for _ in range(ITERATIONS):
@@ -168,7 +196,7 @@ def fit_weights(candidates: DataFrame) -> dict[str, float]:
 
 
 def _features(field) -> Column:
-    return F.array(F.lit("any"), *[F.concat_ws(":", field("kind"), F.lit(n), field(n).cast("string")) for n in LABELERS])
+    return F.array(F.lit("any"), *[F.concat_ws(":", field("kind"), F.lit(n), field(n).cast("string")) for n in (*LABELERS, *LEARNT)])
 
 
 def with_spans(candidates: DataFrame, weights: dict[str, float]) -> DataFrame:
@@ -190,7 +218,7 @@ def with_spans(candidates: DataFrame, weights: dict[str, float]) -> DataFrame:
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add base_spans, proposals and spans; each span has start, end, kind and value."""
     value = F.coalesce(F.col(text), F.lit(""))
-    doubtful = docs.select(text).filter(_may_propose(value, "email") | _may_propose(value, "phone"))
+    doubtful = docs.select(text).filter(reduce(or_, [_may_propose(value, k) for k in KINDS]))
     return with_spans(with_candidates(docs, text), fit_weights(with_candidates(doubtful, text)))
 
 

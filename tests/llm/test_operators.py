@@ -183,6 +183,27 @@ def test_base_spans_equal_plain_patterns_and_proposals_are_learnt(spark):
     assert found.select(personal_data.redacted(F.col("text"), F.col("spans"))).first()[0] == "a <IP> b <EMAIL>"
 
 
+def test_disguised_personal_data_is_found(spark):
+    """Labelled by hand; all names and numbers are made up for the test."""
+    card = "4111{0}1111{0}1111{0}1111"
+    forms = {"email": ["write to {n}.lee (at) mail.example.com", "email {n}[at]example[dot]org today", "contact {n} at example dot net",
+                       "mail: {n} @ example.de"],
+             "phone": ["call (415) 555-{d}", "phone 415-555-{d} now", "tel 020 7946 {d}", "mobile 0170/555{d}"],
+             "ip": ["host 10[.]1[.]2[.]{s}", "server 192(.)168(.)7(.){s} is down"],
+             "card": ["card " + card.format("."), "visa " + card.format("/") + " expires"]}
+    clean = ["order 123 456 {d} shipped", "we met at noon and saw a dot there {n}", "version 2.10.{s} of part 0{s}-77", "score 10 20 30 {s}",
+             "item 9999.8888.7777.{d} in stock", "look at polka dot dresses {n}"]
+    rows = [(kind, f) for kind, all_forms in forms.items() for f in all_forms] + [(None, f) for f in clean]
+    rows = [(kind, f.format(n=f"ann{'abcdefghij'[i]}", d=1234 + i, s=10 + i)) for i in range(10) for kind, f in rows]
+    found = {r.doc_id: r for r in personal_data.find_personal_data(documents(spark, [t for _, t in rows])).collect()}
+    hits = [[s.kind for s in found[i].spans] == [kind] for i, (kind, _) in enumerate(rows) if kind]
+    false = [rows[i][1] for i, r in found.items() if rows[i][0] is None and r.spans]
+    missed = {rows[i][1] for i, r in found.items() if rows[i][0] and [s.kind for s in r.spans] != [rows[i][0]]}
+    assert sum(hits) >= 0.9 * len(hits), missed
+    assert len(false) <= 0.05 * 60, false
+    assert all(set(r.base_spans) <= set(r.spans) for r in found.values())
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [(1, "http://www.a.org/x?utm_source=q", 10, 200, "d1", {"etag": "e1", "content-type": "text/html", "date": "1"}),
             (2, "https://a.org/x#top", 20, 304, None, {"etag": "e1", "date": "2", "content-type": "ignored"}),
