@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ridewx.operators.weather import weather_observations
 from ridewx.operators.zones import normalize_zone_key
 from ridewx.sources.tables import merge_into_partitions, read_table, replace_partitions
+from ridewx.sources.trips import read_trip_files
 from ridewx.sources.weather_docs import read_landed_json_files, read_weather_docs, stream_landed_json_files
 from ridewx.sources.zones import read_zones
 from ridewx.streaming import weather as W
@@ -91,3 +92,14 @@ def test_fact_from_a_zone_csv_equals_fact_from_the_parquet_lookup(spark, tmp_pat
     from_csv = I.fact(spark, str(folder))
     from_parquet = I.fact(spark, tables)
     assert _sorted_rows(from_csv, from_csv.columns) == _sorted_rows(from_parquet, from_parquet.columns)
+
+
+def test_a_trip_file_of_several_parts_keeps_its_name(spark, tmp_path):
+    trips = spark.range(6).selectExpr("cast(id AS double) AS passenger_count", "1.5 AS Airport_fee")
+    trips.repartition(3).write.parquet(str(tmp_path / "trips_2025-11.parquet"))
+    trips.coalesce(1).write.parquet(str(tmp_path / "written"))
+    next((tmp_path / "written").glob("part-*")).rename(tmp_path / "trips_2025-12.parquet")
+    read = read_trip_files(spark, str(tmp_path))
+    counts = {r.source_file: (r["count"], r.people) for r in
+              read.groupBy("source_file").agg(F.count("airport_fee").alias("count"), F.sum("passenger_count").alias("people")).collect()}
+    assert counts == {"trips_2025-11.parquet": (6, 15), "trips_2025-12.parquet": (6, 15)}
