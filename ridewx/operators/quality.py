@@ -13,6 +13,9 @@ from ridewx.functions.timecols import ntz_literal
 from ridewx.operators.joins import DEFAULT_BROADCAST_ROW_LIMIT, broadcast_if_small
 from ridewx.operators.weather import HUMIDITY_RANGE, TEMPERATURE_RANGE
 from ridewx.operators.zones import zone_keys
+from ridewx.session import ensure_checkpoint_dir
+
+_DIGEST = "_digest"
 
 
 def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -25,16 +28,20 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     return df.agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in cols])
 
 
-def duplicate_row_groups(df: DataFrame, columns: Sequence[str] | None = None,
-                         copies_col: str = "copies") -> DataFrame:
+def duplicate_row_groups(df: DataFrame, columns: Sequence[str] | None = None, copies_col: str = "copies",
+                         max_broadcast_rows: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
     """Each set of rows identical in ``columns`` (nulls equal) holding more than one row.
 
-    The grouping combines on each task first, so a hot key costs one partial
-    row per task in the shuffle.
+    Most rows are unique, so a first pass counts rows per 64-bit digest. Only rows whose digest
+    repeats are then grouped by their values, which also parts different rows of one digest.
+    Tasks thus hold a number for each row, not the row.
     """
     cols = list(columns) if columns is not None else df.columns
-    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias(copies_col))
-            .where(F.col(copies_col) > 1))
+    ensure_checkpoint_dir(df.sparkSession)
+    digested = df.select(*cols, F.xxhash64(*cols).alias(_DIGEST))
+    repeated = digested.groupBy(_DIGEST).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(_DIGEST).checkpoint()
+    return (digested.join(broadcast_if_small(repeated, max_broadcast_rows), _DIGEST, "left_semi")
+            .groupBy(*cols).agg(F.count(F.lit(1)).alias(copies_col)).where(F.col(copies_col) > 1))
 
 
 def _grouped_report(groups: DataFrame, checks: dict[str, Column], order: Sequence[str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from ridewx.operators.quality import duplicate_row_groups, null_profile
 
 
@@ -20,3 +22,11 @@ def test_duplicate_groups_treat_nulls_as_equal(spark):
     df = spark.createDataFrame([(1, None), (1, None), (1, None), (2, 3.0), (2, 4.0)], "a int, b double")
     got = sorted(tuple(r) for r in duplicate_row_groups(df).collect())
     assert got == [(1, None, 3)]
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_only_rows_with_a_repeated_digest_are_grouped_by_value(spark, limit):
+    rows = [(0.0, "a"), (-0.0, "a"), (float("nan"), None), (float("nan"), None), (None, "b"), (1.0, "b"), (2.0, None)]
+    groups = duplicate_row_groups(spark.createDataFrame(rows, "a double, b string"), max_broadcast_rows=limit)
+    assert sorted(map(str, groups.collect())) == ["Row(a=0.0, b='a', copies=2)", "Row(a=nan, b=None, copies=2)"]
+    assert "LeftSemi" in groups._jdf.queryExecution().optimizedPlan().toString()
