@@ -44,39 +44,28 @@ def duplicate_row_groups(df: DataFrame, columns: Sequence[str] | None = None, co
             .groupBy(*cols).agg(F.count(F.lit(1)).alias(copies_col)).where(F.col(copies_col) > 1))
 
 
-def _grouped_report(groups: DataFrame, checks: dict[str, Column], order: Sequence[str]) -> DataFrame:
-    """Violation counts from distinct rows carrying their number of ``copies``.
+def _report(rows: DataFrame, columns: Sequence[str], checks: dict[str, Column]) -> DataFrame:
+    """Violation counts: rows beyond the first of each set equal in ``columns``, then the rows failing each check.
 
-    Each check is a function of a row's values, so it is evaluated once per
-    distinct row and weighted by its copies; ``duplicate_rows`` is the sum of
-    copies beyond the first. The input is thus scanned and shuffled once for
-    all checks together.
+    The checks need no grouping: each task counts its rows and passes on one row.
     """
-    copies = F.col("copies")
-    aggs = [F.coalesce(F.sum(copies - 1), F.lit(0)).cast("bigint").alias("duplicate_rows")]
-    aggs += [F.coalesce(F.sum(F.when(F.coalesce(cond, F.lit(False)), copies)), F.lit(0)).cast("bigint").alias(name)
-             for name, cond in checks.items()]
-    counts = groups.agg(*aggs)
+    copies = duplicate_row_groups(rows, columns).agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("duplicate_rows"))
+    counts = rows.agg(*[F.count_if(failed).alias(name) for name, failed in checks.items()])
     names = ["duplicate_rows", *checks]
     pairs = ", ".join(f"'{n}', `{n}`" for n in names)
-    stacked = counts.selectExpr(f"stack({len(names)}, {pairs}) as (check_name, violations)")
-    position = F.array_position(F.array(*[F.lit(n) for n in order]), F.col("check_name"))
-    return stacked.select("check_name", F.col("violations").cast("bigint")).orderBy(position)
-
-
-def _distinct_with_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    stacked = copies.crossJoin(counts).selectExpr(f"stack({len(names)}, {pairs}) as (check_name, violations)")
+    position = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("check_name"))
+    return stacked.orderBy(position)
 
 
 def trip_quality_report(trips: DataFrame, zones_typed: DataFrame, period_start: dt.datetime,
                         period_end: dt.datetime,
                         max_broadcast_rows: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
     """Violations of key, null and range checks on raw trips; always nine rows."""
-    groups = _distinct_with_copies(trips, trips.columns)
     keys = broadcast_if_small(
         zone_keys(zones_typed).select(F.col("locationid").alias("_zk"), F.lit(True).alias("_known")),
         max_broadcast_rows)
-    flagged = groups.join(keys, F.col("pulocationid") == F.col("_zk"), "left")
+    flagged = trips.join(keys, F.col("pulocationid") == F.col("_zk"), "left")
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
     start = ntz_literal(period_start)
     end = ntz_literal(period_end)
@@ -90,7 +79,7 @@ def trip_quality_report(trips: DataFrame, zones_typed: DataFrame, period_start:
         "unmatched_pickup_zone": F.col("_known").isNull(),
         "pickup_outside_period": pickup.isNull() | (pickup < start) | (pickup >= end),
     }
-    return _grouped_report(flagged, checks, ["duplicate_rows", *checks])
+    return _report(flagged, trips.columns, checks)
 
 
 def weather_quality_report(weather: DataFrame, temperature_range=TEMPERATURE_RANGE,
@@ -111,8 +100,7 @@ def weather_quality_report(weather: DataFrame, temperature_range=TEMPERATURE_RAN
         "humidity_out_of_range": (h < humidity_range[0]) | (h > humidity_range[1]),
         "negative_wind_speed": w < 0,
     }
-    groups = _distinct_with_copies(weather, [c for c in weather.columns if c != "loaded_at"])
-    return _grouped_report(groups, checks, ["duplicate_rows", *checks])
+    return _report(weather, [c for c in weather.columns if c != "loaded_at"], checks)
 
 
 # Columns a trip file must provide, with the kind of type each must have.

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
-from ridewx.operators.quality import duplicate_row_groups, null_profile
+from ridewx.operators.quality import duplicate_row_groups, null_profile, trip_quality_report
+from ridewx.schemas import TRIP_SCHEMA
 
 
 def test_null_profile_counts_only_nulls(spark):
@@ -30,3 +33,13 @@ def test_only_rows_with_a_repeated_digest_are_grouped_by_value(spark, limit):
     groups = duplicate_row_groups(spark.createDataFrame(rows, "a double, b string"), max_broadcast_rows=limit)
     assert sorted(map(str, groups.collect())) == ["Row(a=0.0, b='a', copies=2)", "Row(a=nan, b=None, copies=2)"]
     assert "LeftSemi" in groups._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_trip_report_counts_without_grouping_every_trip(spark):
+    trip = {"vendorid": 1, "pulocationid": 7, "tpep_pickup_datetime": dt.datetime(2025, 11, 2), "fare_amount": -1.0, "trip_distance": 2.0}
+    rows = [{f.name: r.get(f.name) for f in TRIP_SCHEMA} for r in [trip, trip, trip, trip | {"pulocationid": 8, "fare_amount": 3.0}]]
+    zones = spark.createDataFrame([(7, "a", "b", "c")], "locationid int, borough string, zone string, service_zone string")
+    report = trip_quality_report(spark.createDataFrame(rows, TRIP_SCHEMA), zones, dt.datetime(2025, 11, 1), dt.datetime(2026, 2, 1))
+    assert {r.check_name: r.violations for r in report.collect() if r.violations} == {
+        "duplicate_rows": 2, "null_passenger_count": 4, "non_positive_fare": 3, "unmatched_pickup_zone": 1}
+    assert "LeftSemi" in report._jdf.queryExecution().optimizedPlan().toString()
