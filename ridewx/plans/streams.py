@@ -99,7 +99,7 @@ def weather_stream_to_marts(spark: SparkSession, tables_dir: str, out: str | Non
     out = out or new_run_folder(spark, "weather_stream_to_marts")
     fact_by_day, dim, mart = f"{out}/fact_by_day", f"{out}/dim_weather", f"{out}/trip_enriched_one_weather"
     require_schema(I.trips(spark, tables_dir))
-    W.store_fact_by_day(I.fact(spark, tables_dir), fact_by_day)
+    W.build_fact_by_day(I.trips(spark, tables_dir), I.zones(spark, tables_dir), fact_by_day)
     W.run_until_caught_up(W.start_marts_stream(docs_stream(spark, tables_dir), fact_by_day, dim, mart,
                                                f"{out}/_checkpoints/marts", NOW))
     W.ensure_mart(spark, fact_by_day, dim, mart)

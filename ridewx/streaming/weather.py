@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ridewx.functions.timecols import epoch_seconds_to_utc_ntz
+from ridewx.operators.fact import build_trip_fact
 from ridewx.operators.marts import trip_enriched_one_weather
 from ridewx.operators.weather import (
     classify_docs,
@@ -32,6 +33,7 @@ from ridewx.schemas import ENRICHED_COLUMNS, ENRICHED_SCHEMA, FACT_SCHEMA, WEATH
 from ridewx.session import LOCAL_TIME_ZONE
 from ridewx.sources.tables import (
     merge_into_partitions,
+    overwrite_gathered,
     overwrite_table,
     read_table,
     replace_partitions,
@@ -318,13 +320,23 @@ def store_fact_by_day(fact: DataFrame, fact_by_day: str) -> None:
                     ["pickup_date"])
 
 
+def build_fact_by_day(trips: DataFrame, zones: DataFrame, fact_by_day: str) -> None:
+    """Build the fact and store it partitioned by pickup date.
+
+    The raw trips are brought together by date, as fact rows are twice as large.
+    """
+    by_day = trips.withColumn("pickup_date", F.to_date("tpep_pickup_datetime")).hint("rebalance", "pickup_date")
+    overwrite_gathered(build_trip_fact(by_day, zones), fact_by_day, ["pickup_date"])
+
+
 def build_mart(spark: SparkSession, fact_by_day: str, dim_table: str, mart_table: str) -> None:
-    """Write the whole mart from the stored fact and the current dimension (empty if none yet)."""
+    """Write the whole mart from the stored fact and the current dimension (empty if none yet).
+
+    The fact's files each hold one date, so the mart's rows need not be shuffled.
+    """
     from ridewx.plans.batch import read_dim
     fact = _by_day(spark, fact_by_day, FACT_SCHEMA)
-    rows = trip_enriched_one_weather(fact.drop("pickup_date"), read_dim(spark, dim_table)).withColumn(
-        "pickup_date", F.to_date("tpep_pickup_datetime"))
-    overwrite_table(rows, mart_table, ["pickup_date"])
+    overwrite_gathered(trip_enriched_one_weather(fact, read_dim(spark, dim_table)), mart_table, ["pickup_date"])
 
 
 def ensure_mart(spark: SparkSession, fact_by_day: str, dim_table: str, mart_table: str) -> None:

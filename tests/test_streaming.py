@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ridewx.operators.weather import dim_weather, weather_doc_quarantine, weather_observations
+from ridewx.plans import inputs as I
 from ridewx.plans.batch import read_dim
 from ridewx.schemas import WEATHER_COLUMNS
 from ridewx.sources.weather_docs import read_weather_docs, stream_weather_docs
@@ -204,3 +206,13 @@ def test_the_live_mart_of_no_trips_is_empty(spark, docs, out_dir):
     assert [(f.name, f.dataType) for f in I.fact(spark, tables).schema] == [(f.name, f.dataType) for f in FACT_SCHEMA]
     mart = weather_stream_to_marts(spark, tables, out=f"{out_dir}/out")
     assert mart.columns == ENRICHED_SCHEMA.fieldNames() and mart.count() == 0
+
+
+def test_mart_keeps_the_files_of_the_stored_fact(spark, out_dir):
+    """Trips stored by day are not moved again to write the mart by day."""
+    one_day = I.fact(spark, data_dir("sf0.001")).where("to_date(tpep_pickup_datetime) = '2025-12-10'")
+    folder = f"{out_dir}/fact"
+    one_day.withColumn("pickup_date", F.to_date("tpep_pickup_datetime")).repartition(3).write.partitionBy("pickup_date").parquet(folder)
+    W.build_mart(spark, folder, f"{out_dir}/dim", f"{out_dir}/mart")
+    assert len(list(Path(out_dir, "mart").glob("pickup_date=*/part-*"))) == 3
+    assert W.read_mart(spark, f"{out_dir}/mart").count() == one_day.count() > 0
