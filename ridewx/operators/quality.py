@@ -49,11 +49,12 @@ def _report(rows: DataFrame, columns: Sequence[str], checks: dict[str, Column])
 
     The checks need no grouping: each task counts its rows and passes on one row.
     """
-    copies = duplicate_row_groups(rows, columns).agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("duplicate_rows"))
+    copies = duplicate_row_groups(rows, columns).agg(
+        F.lit("duplicate_rows").alias("check_name"), F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("violations"))
     counts = rows.agg(*[F.count_if(failed).alias(name) for name, failed in checks.items()])
+    pairs = ", ".join(f"'{n}', `{n}`" for n in checks)
+    stacked = copies.unionByName(counts.selectExpr(f"stack({len(checks)}, {pairs}) as (check_name, violations)"))
     names = ["duplicate_rows", *checks]
-    pairs = ", ".join(f"'{n}', `{n}`" for n in names)
-    stacked = copies.crossJoin(counts).selectExpr(f"stack({len(names)}, {pairs}) as (check_name, violations)")
     position = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("check_name"))
     return stacked.orderBy(position)
 
