@@ -48,6 +48,22 @@ def test_a_version_that_breaks_off_changes_nothing(spark, out_dir):
     assert read_version(spark, latest_version(spark, table), first.schema).count() == 2
 
 
+def test_tables_are_written_in_several_tasks_per_core(spark, out_dir):
+    cores = spark.sparkContext.defaultParallelism
+    keys = ("spark.sql.files.minPartitionNum", "spark.sql.codegen.hugeMethodLimit")
+    before = [spark.conf.get(key, None) for key in keys]
+    spark.range(0, 1000, 1, 10 * cores).write.parquet(f"{out_dir}/source")
+    source = spark.read.parquet(f"{out_dir}/source")
+    version = write_version(source, f"{out_dir}/t")
+    write_part(source, version, "x")
+    for folder in (version, f"{version}/part-x"):
+        written = [f for f in os.listdir(folder.removeprefix("file:")) if f.endswith(".parquet")]
+        assert len(written) >= 4 * cores
+    with pytest.raises(Exception, match="made-up crash"):
+        write_version(broken_off(source.withColumn("text", F.lit("a")), "text"), f"{out_dir}/t")
+    assert [spark.conf.get(key, None) for key in keys] == before
+
+
 def test_batch_and_stream_share_one_weather_table(spark, out_dir):
     """Catch-up, rebuild, a new file, catch-up: each landed row stays once."""
     docs = spark.read.parquet(os.path.join(data_dir("odd"), "weather_docs.parquet"))
