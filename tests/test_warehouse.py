@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import shutil
+from pathlib import Path
 
 import pytest
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import functions as F
 
 from ridewx.operators.weather import weather_observations
@@ -64,6 +66,19 @@ def test_tables_are_written_in_several_tasks_per_core(spark, out_dir):
     assert [spark.conf.get(key, None) for key in keys] == before
 
 
+def test_columns_of_many_values_leave_their_dictionary_early(spark, out_dir):
+    # Each value comes about ten times, so a dictionary of all 20,000 would save space.
+    values = spark.range(0, 200_000, 1, 1).select((F.hash("id") % 10_000 + 0.5).alias("value"))
+    version = write_version(values, f"{out_dir}/t")
+    write_part(values, version, "x")
+    for folder in (version, f"{version}/part-x"):
+        for file in Path(folder.removeprefix("file:")).glob("*.parquet"):
+            column = ParquetFile(file).metadata.row_group(0).column(0)
+            assert column.dictionary_page_offset is None
+            assert column.compression == "ZSTD"
+    assert read_version(spark, version, values.schema).distinct().count() == values.distinct().count()
+
+
 def test_batch_and_stream_share_one_weather_table(spark, out_dir):
     """Catch-up, rebuild, a new file, catch-up: each landed row stays once."""
     docs = spark.read.parquet(os.path.join(data_dir("odd"), "weather_docs.parquet"))
