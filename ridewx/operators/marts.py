@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridewx.functions.timecols import hour_floor_ntz
+from ridewx.functions.timecols import hour_number, hour_start_ntz
 from ridewx.operators.joins import DEFAULT_BROADCAST_ROW_LIMIT, broadcast_if_small
 from ridewx.operators.weather import local_hour_start
 from ridewx.schemas import MART_WEATHER_COLUMNS
@@ -15,14 +15,14 @@ _HOUR = "_hour"
 
 
 def _join_weather_by_hour(fact: DataFrame, hourly: DataFrame, max_broadcast_rows: int) -> DataFrame:
-    """Left-join fact rows to weather rows keyed by local hour (``_hour``).
+    """Left-join fact rows to weather rows keyed by the start of their local hour (``_hour``).
 
     Weather is at most a few rows per hour, so it is broadcast after a size
     check and the fact is streamed through the join without a shuffle.
     """
-    w = broadcast_if_small(hourly, max_broadcast_rows).alias("_w")
-    f = fact.withColumn(_HOUR, hour_floor_ntz("tpep_pickup_datetime")).alias("_f")
-    joined = f.join(w, F.col(f"_f.{_HOUR}") == F.col(f"_w.{_HOUR}"), "left")
+    w = broadcast_if_small(hourly.withColumn(_HOUR, hour_number(_HOUR)), max_broadcast_rows).alias("_w")
+    f = fact.alias("_f")
+    joined = f.join(w, hour_number("_f.tpep_pickup_datetime") == F.col(f"_w.{_HOUR}"), "left")
     return joined.select(*[F.col(f"_f.`{c}`") for c in fact.columns],
                          *[F.col(f"_w.`{c}`") for c in MART_WEATHER_COLUMNS])
 
@@ -53,11 +53,12 @@ def trip_summary_per_hour(enriched: DataFrame) -> DataFrame:
     The mean tip is the mean of per-row percentages; a null category is its
     own group.
     """
-    return (enriched.groupBy(hour_floor_ntz("tpep_pickup_datetime").alias("pickup_hour"),
+    return (enriched.groupBy(hour_number("tpep_pickup_datetime").alias("pickup_hour"),
                              "weather_category")
             .agg(F.count(F.lit(1)).alias("total_trips"),
                  F.avg("duration_minutes").alias("avg_trip_duration"),
-                 F.avg("tip_percentage").alias("avg_tip_percentage")))
+                 F.avg("tip_percentage").alias("avg_tip_percentage"))
+            .withColumn("pickup_hour", hour_start_ntz("pickup_hour")))
 
 
 def known_passengers(df: DataFrame, group_col: str = "passenger_count") -> DataFrame:

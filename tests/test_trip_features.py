@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from ridewx.functions import trip as TF
 from ridewx.operators.fact import build_trip_fact, split_quarantine
@@ -67,6 +68,21 @@ def test_time_helpers_ignore_session_zone(spark):
     assert got[0] == ts("2025-03-09 02:00:00") and got[1] == 60.0
 
 
+def test_hour_numbers_name_the_calendar_hour(spark):
+    from ridewx.functions.timecols import hour_floor_ntz, hour_number, hour_start_ntz
+    times = ["1969-12-31 23:59:59.5", "1969-12-31 22:59:59.999999", "1969-12-31 23:00:00", "1900-01-01 05:30:00",
+             "1970-01-01 00:00:00", "2025-11-02 01:59:59.999999", "2026-03-08 02:30:00", None]
+    df = spark.createDataFrame([(t,) for t in times], "t string").select(F.col("t").cast("timestamp_ntz"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = df.select(hour_start_ntz(hour_number("t")), hour_floor_ntz("t")).collect()
+            assert all(start == floor for start, floor in got) and got[-1][0] is None
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 # Zone lookup lines made up for the tests: a padded key, the header repeated, a key
 # listed twice and a key that is not an integer.
 ZONE_ROWS = [("1", "A", "Z1", "Core Zone"), (" 7", "B ", "Z7", "Outer Zone"),
